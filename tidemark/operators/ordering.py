@@ -38,17 +38,15 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     )
 
 
-MARKET_CAP_ORDER = (
-    F.desc_nulls_last("market_cap"),
-    F.asc_nulls_last("id"),
-    F.asc_nulls_last("last_updated"),
-)
+def market_cap_order() -> list[Column]:
+    """Market cap descending (nulls last), then id and last_updated ascending (nulls last)."""
+    return [F.desc_nulls_last("market_cap"), F.asc_nulls_last("id"), F.asc_nulls_last("last_updated")]
 
 
 def order_by_market_cap(quotes: DataFrame) -> DataFrame:
     """All quotes with their position by market cap (largest first, nulls last), then id and time."""
     cols = quotes.columns
-    positioned = with_positions(quotes, list(MARKET_CAP_ORDER))
+    positioned = with_positions(quotes, market_cap_order())
     return positioned.select(*cols, F.col("position").cast("long").alias("position"))
 
 

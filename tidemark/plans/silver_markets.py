@@ -30,7 +30,10 @@ from tidemark.operators.dedup import keep_first
 from tidemark.operators.filling import fill_nulls
 from tidemark.operators.filters import filter_watchlist
 from tidemark.operators.prices import HOUR_N, attach_mean_price, flag_high_value, hourly_mean_prices
+from tidemark.operators.quality import assert_required_columns, verify_write
 from tidemark.session import read_table
+from tidemark.sinks.merge import merge_upsert
+from tidemark.sources.tables import table_scan
 
 SILVER_COLUMNS = contracts.column_names(contracts.SILVER_QUOTES)
 
@@ -42,7 +45,7 @@ def slice_survivors(raw: DataFrame) -> DataFrame:
     return cast_by_contract(fill_nulls(kept))
 
 
-def _finish(rows: DataFrame, means: DataFrame) -> DataFrame:
+def finish_silver_rows(rows: DataFrame, means: DataFrame) -> DataFrame:
     """Attach slice means and the flag, pad day and hour, and select the silver columns."""
     enriched = flag_high_value(attach_mean_price(rows, means))
     return enriched.withColumns({"day": two_digits("day"), "hour": two_digits("hour")}).select(*SILVER_COLUMNS)
@@ -51,7 +54,7 @@ def _finish(rows: DataFrame, means: DataFrame) -> DataFrame:
 def enrich_hourly_quotes(raw: DataFrame) -> DataFrame:
     """Silver rows of every slice, without the collapse across slices. Nothing is written."""
     survivors = slice_survivors(raw)
-    return _finish(survivors, hourly_mean_prices(survivors))
+    return finish_silver_rows(survivors, hourly_mean_prices(survivors))
 
 
 def collapse_across_slices(rows: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def build_silver_markets(raw: DataFrame) -> DataFrame:
     """The silver quotes table built from bronze quotes across all ingestion hours."""
     survivors = slice_survivors(raw)
     means = hourly_mean_prices(survivors)
-    return _finish(collapse_across_slices(survivors), means)
+    return finish_silver_rows(collapse_across_slices(survivors), means)
 
 
 def watchlist_silver_markets(raw: DataFrame, watchlist: DataFrame, currency: str = "usd") -> DataFrame:
@@ -105,3 +108,44 @@ def watchlist_silver_markets_from_tables(spark: SparkSession, tables_dir: str) -
     return watchlist_silver_markets(
         read_table(spark, tables_dir, "market_quotes_raw"), read_table(spark, tables_dir, "watchlist")
     )
+
+
+def publish_silver_markets(
+    spark: SparkSession,
+    raw: DataFrame,
+    silver_path: str,
+    partition_by=contracts.QUOTE_PARTITIONS,
+):
+    """Build silver quotes from a bronze batch and upsert them into the silver table.
+
+    Stops without writing when a required column is absent or a partition value is null
+    or empty; an empty batch writes nothing. The upsert is keyed on (id, last_updated),
+    creates the table on first run and moves a re-stated quote out of its old partition.
+    Returns the merge result and an audit of rows per date and hour read back from the
+    table (the rows written are also observed during the write itself).
+    """
+    assert_required_columns(raw, contracts.REQUIRED_QUOTE_COLUMNS)
+    silver = build_silver_markets(raw)
+    result = merge_upsert(spark, silver, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by)
+    audit = verify_write(table_scan(spark, silver_path, contracts.SILVER_QUOTES))
+    return result, audit
+
+
+def silver_markets_backfill(
+    spark: SparkSession,
+    raw: DataFrame,
+    silver_path: str,
+    first_date: str,
+    last_date: str,
+    partition_by=contracts.QUOTE_PARTITIONS,
+):
+    """Recompute silver quotes for ingestion dates ``first_date``..``last_date`` and upsert them.
+
+    Stored rows outside the range keep their values, ``avg_price`` included; a re-stated
+    quote leaves its old partition; a failure leaves the stored table intact. Null
+    partition values are stored as Spark's default partition and read back as null.
+    """
+    rows = build_silver_markets(date_range(raw, first_date, last_date))
+    return merge_upsert(
+        spark, rows, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by, check_partitions=False
+    )
