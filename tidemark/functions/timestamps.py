@@ -19,3 +19,10 @@ def parse_utc_timestamp(col: Column | str) -> Column:
     text = F.trim(F.col(col) if isinstance(col, str) else col)
     zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text != "", zoned.try_cast("timestamp"))
+
+
+def utc_timestamp_sql(column: str) -> str:
+    """The same parsing rule as DuckDB SQL (text without a zone is given 'Z')."""
+    text = f"trim({column})"
+    zone = r"'\d{2}:\d{2}(:\d{2})?(\.\d*)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$'"
+    return f"TRY_CAST(CASE WHEN regexp_matches({text}, {zone}) THEN {text} ELSE {text} || 'Z' END AS TIMESTAMPTZ)"

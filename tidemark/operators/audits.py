@@ -107,3 +107,39 @@ def run_row_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 def catalog_snapshot_diff_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes between consecutive catalog snapshots."""
     return catalog_snapshot_diff(read_table(spark, tables_dir, "coin_listing"))
+
+
+# Cadence label of every logged run.
+RUN_CADENCE_AUDIT_SQL = """
+WITH r AS (SELECT run_id, any_value(job_name) AS job_name, any_value(run_ts) AS run_ts FROM run_log GROUP BY run_id),
+l AS (SELECT *, lag(run_ts) OVER (PARTITION BY job_name ORDER BY run_ts, run_id) AS prev_run_ts FROM r)
+SELECT job_name, run_id, run_ts, prev_run_ts,
+  CASE WHEN prev_run_ts IS NULL THEN 'first'
+       WHEN run_ts < prev_run_ts + INTERVAL 1 HOUR THEN 'too_soon'
+       WHEN run_ts <= prev_run_ts + INTERVAL 2 HOUR THEN 'on_time'
+       ELSE 'gap' END AS label
+FROM l
+"""
+
+# Bronze quotes landed per market run, 0 for none.
+RUN_ROW_COUNTS_SQL = """
+WITH r AS (SELECT run_id, any_value(run_ts) AS run_ts FROM run_log WHERE job_name = 'markets_incremental' GROUP BY run_id),
+c AS (SELECT run_id, count(*) AS n FROM market_quotes_raw GROUP BY run_id)
+SELECT r.run_id, r.run_ts, CAST(coalesce(c.n, 0) AS BIGINT) AS quotes FROM r LEFT JOIN c ON r.run_id = c.run_id
+"""
+
+# Changes between consecutive catalog snapshots.
+CATALOG_SNAPSHOT_DIFF_SQL = """
+WITH reps AS (
+  SELECT timestamp, id, name FROM coin_listing WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY timestamp, id ORDER BY _seq) = 1
+), snaps AS (SELECT DISTINCT timestamp FROM coin_listing),
+links AS (SELECT timestamp, lag(timestamp) OVER (ORDER BY timestamp) AS prev_ts FROM snaps),
+cur AS (SELECT r.timestamp, r.id, r.name FROM reps r JOIN links l ON r.timestamp = l.timestamp WHERE l.prev_ts IS NOT NULL),
+prev AS (SELECT l.timestamp, r.id, r.name FROM reps r JOIN links l ON r.timestamp = l.prev_ts)
+SELECT coalesce(c.timestamp, p.timestamp) AS timestamp, coalesce(c.id, p.id) AS id,
+  CASE WHEN p.id IS NULL THEN 'added' WHEN c.id IS NULL THEN 'removed' ELSE 'renamed' END AS change,
+  p.name AS old_name, c.name AS new_name
+FROM cur c FULL OUTER JOIN prev p ON c.timestamp = p.timestamp AND c.id = p.id
+WHERE p.id IS NULL OR c.id IS NULL OR c.name IS DISTINCT FROM p.name
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.partition_keys import hour_number
 from tidemark.functions.timestamps import parse_utc_timestamp
-from tidemark.operators.casting import cast_by_contract
+from tidemark.operators.casting import CAST_BY_CONTRACT_SQL, cast_by_contract
 from tidemark.session import read_table
 
 
@@ -84,3 +84,26 @@ def dedup_catalog_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 def dedup_parsed_keys_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed bronze quotes deduplicated on (slice, id, parsed instant)."""
     return dedup_parsed_keys(read_table(spark, tables_dir, "market_quotes_raw"))
+
+
+# First-arrived bronze quote per (id, last_updated text), nulls equal.
+DEDUP_QUOTES_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, last_updated ORDER BY _seq) AS _rn FROM market_quotes_raw
+) WHERE _rn = 1
+"""
+
+# First-arrived catalog row per id over the whole table.
+DEDUP_CATALOG_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY _seq) AS _rn FROM coin_listing
+) WHERE _rn = 1
+"""
+
+# Typed quotes, one per (slice, id, parsed instant); rows with a null id or instant all kept.
+DEDUP_PARSED_KEYS_SQL = f"""
+WITH t AS ({CAST_BY_CONTRACT_SQL})
+SELECT * FROM t
+QUALIFY id IS NULL OR last_updated IS NULL
+   OR row_number() OVER (PARTITION BY date, TRY_CAST(hour AS INTEGER), id, last_updated ORDER BY _seq) = 1
+"""

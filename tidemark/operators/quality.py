@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tidemark import contracts
 from tidemark.functions.partition_keys import hour_number
-from tidemark.functions.timestamps import parse_utc_timestamp
+from tidemark.functions.timestamps import parse_utc_timestamp, utc_timestamp_sql
 from tidemark.operators.filters import filter_hour_slice
 from tidemark.session import read_table
 
@@ -170,3 +170,52 @@ def column_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 def quarantine_null_keys_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze quotes set aside for a missing or unparseable key."""
     return quarantine_null_keys(read_table(spark, tables_dir, "market_quotes_raw"))
+
+
+# Presence of each required quote column.
+REQUIRE_COLUMNS_SQL = """
+WITH req(column_name, ord) AS (VALUES ('id', 1), ('coin', 2), ('symbol', 3), ('name', 4), ('current_price', 5),
+  ('market_cap', 6), ('total_volume', 7), ('last_updated', 8))
+SELECT column_name, column_name IN (SELECT column_name FROM (DESCRIBE market_quotes_raw)) AS present FROM req
+"""
+
+# Partition-column check of the stored silver quotes.
+CHECK_PARTITION_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, true AS present, CAST(count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS BIGINT)"
+    f" AS bad_rows, count(*) FILTER (WHERE {c} IS NULL OR {c} = '') = 0 AS ok FROM quote_history"
+    for c in contracts.QUOTE_PARTITIONS
+)
+
+# Row count of the bronze slice 2026-03-05 hour 7 and whether a load writes it.
+SKIP_EMPTY_BATCH_SQL = """
+SELECT '2026-03-05' AS date, '07' AS hour, count(*) AS rows, count(*) > 0 AS written
+FROM market_quotes_raw WHERE date = '2026-03-05' AND TRY_CAST(hour AS INTEGER) = 7
+"""
+
+# Rows per date and hour number of the stored silver quotes.
+VERIFY_WRITE_SQL = """
+SELECT date, TRY_CAST(hour AS INTEGER) AS hour, count(*) AS rows FROM quote_history
+GROUP BY date, TRY_CAST(hour AS INTEGER)
+"""
+
+
+def _profile_sql(field) -> str:
+    name, type_name = field.name, field.dataType.simpleString()
+    ok = f"{name} IS NOT NULL" + (f" AND NOT isnan({name})" if type_name in ("double", "float") else "")
+    size = f"CAST(count(*) FILTER (WHERE {ok}) AS BIGINT) * {_FIXED_WIDTH[type_name]}" if type_name in _FIXED_WIDTH else (
+        f"CAST(coalesce(sum(strlen({name})), 0) AS BIGINT)"
+    )
+    return (
+        f"SELECT '{name}' AS column_name, '{type_name}' AS data_type,"
+        f" CAST(count(*) FILTER (WHERE {ok}) AS BIGINT) AS non_null, {size} AS logical_bytes FROM market_quotes_raw"
+    )
+
+
+# Profile of every bronze quote column.
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(f) for f in contracts.BRONZE_QUOTES.fields)
+
+# Bronze quotes without a usable key, with the reason.
+QUARANTINE_NULL_KEYS_SQL = f"""
+SELECT *, CASE WHEN id IS NULL THEN 'null_id' ELSE 'bad_last_updated' END AS reason
+FROM market_quotes_raw WHERE id IS NULL OR {utc_timestamp_sql('last_updated')} IS NULL
+"""

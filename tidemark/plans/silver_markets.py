@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contracts
 from tidemark.functions.partition_keys import two_digits
-from tidemark.operators.casting import cast_by_contract
+from tidemark.operators.casting import typed_sql, cast_by_contract
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.filling import fill_nulls
 from tidemark.operators.filters import filter_watchlist
@@ -126,7 +126,9 @@ def publish_silver_markets(
     """
     assert_required_columns(raw, contracts.REQUIRED_QUOTE_COLUMNS)
     silver = build_silver_markets(raw)
-    result = merge_upsert(spark, silver, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by)
+    result = merge_upsert(
+        spark, silver, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by, unique_source_keys=True
+    )
     audit = verify_write(table_scan(spark, silver_path, contracts.SILVER_QUOTES))
     return result, audit
 
@@ -147,5 +149,81 @@ def silver_markets_backfill(
     """
     rows = build_silver_markets(date_range(raw, first_date, last_date))
     return merge_upsert(
-        spark, rows, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by, check_partitions=False
+        spark, rows, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by,
+        check_partitions=False, unique_source_keys=True,
+    )
+
+
+def _silver_sql(source: str, collapse: bool) -> str:
+    """DuckDB text of the silver rules over a bronze quotes relation."""
+    fills = ", ".join(
+        f"CASE WHEN {c} IS NULL OR isnan({c}) THEN -1 ELSE {c} END AS {c}" for c in contracts.QUOTE_FILLS
+    )
+    typed = ", ".join(typed_sql(n) for n in contracts.QUOTE_FIELDS)
+    keep = (
+        "QUALIFY id IS NULL OR last_updated IS NULL OR row_number() OVER "
+        "(PARTITION BY id, last_updated ORDER BY date DESC NULLS LAST, _h DESC NULLS LAST, _seq) = 1"
+        if collapse
+        else ""
     )
+    fields = ", ".join(f"c.{n}" for n in contracts.QUOTE_FIELDS)
+    return f"""
+WITH s AS (SELECT *, TRY_CAST(hour AS INTEGER) AS _h FROM ({source})),
+k AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY date, _h, id, last_updated ORDER BY _seq) = 1),
+f AS (SELECT * REPLACE ({fills}) FROM k),
+t AS (SELECT _seq, _h, {typed}, coin, date, day, hour FROM f),
+m AS (SELECT coin, date, _h, avg(current_price) AS avg_price FROM t WHERE coin IS NOT NULL GROUP BY coin, date, _h),
+c AS (SELECT * FROM t {keep})
+SELECT {fields}, c.coin, c.date,
+  lpad(CAST(TRY_CAST(c.day AS INTEGER) AS VARCHAR), 2, '0') AS day,
+  lpad(CAST(c._h AS VARCHAR), 2, '0') AS hour,
+  m.avg_price,
+  coalesce(c.current_price > 50000 AND NOT isnan(c.current_price), false) AS is_high_value
+FROM c LEFT JOIN m ON c.coin = m.coin AND c.date = m.date AND c._h = m._h
+"""
+
+
+# Silver quotes built from all bronze quotes.
+SILVER_MARKETS_BUILD_SQL = _silver_sql("SELECT * FROM market_quotes_raw", collapse=True)
+
+# Typed, filled and enriched bronze quotes of every hour, before the cross-hour collapse.
+ENRICH_HOURLY_QUOTES_SQL = _silver_sql("SELECT * FROM market_quotes_raw", collapse=False)
+
+# Silver quotes of the watched USD assets.
+WATCHLIST_SILVER_MARKETS_SQL = f"""
+SELECT * FROM ({SILVER_MARKETS_BUILD_SQL}) WHERE id IN (SELECT coin_id FROM watchlist WHERE vs_currency = 'usd')
+"""
+
+# Silver quotes of bronze rows with a usable key (what the incremental stream converges to).
+INCREMENTAL_MARKETS_STREAM_SQL = f"""
+SELECT * FROM ({SILVER_MARKETS_BUILD_SQL}) WHERE id IS NOT NULL AND last_updated IS NOT NULL
+"""
+
+# Hourly mean price per asset, after the within-hour deduplication and filling.
+HOURLY_AVG_PRICE_STREAM_SQL = """
+WITH s AS (SELECT *, TRY_CAST(hour AS INTEGER) AS _h FROM market_quotes_raw),
+k AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY date, _h, id, last_updated ORDER BY _seq) = 1)
+SELECT coin, date, lpad(CAST(_h AS VARCHAR), 2, '0') AS hour,
+  avg(CASE WHEN current_price IS NULL OR isnan(current_price) THEN -1 ELSE current_price END) AS avg_price
+FROM k WHERE coin IS NOT NULL AND _h IS NOT NULL GROUP BY coin, date, _h
+"""
+
+
+def upsert_sql(target: str, source: str) -> str:
+    """DuckDB text of a keyed upsert on (id, last_updated): replaced, kept and inserted rows."""
+    on = "t.id = s.id AND t.last_updated = s.last_updated"
+    return f"""
+WITH t AS (SELECT * FROM {target}), s AS ({source})
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE {on})
+UNION ALL
+SELECT s.* FROM t JOIN s ON {on}
+UNION ALL
+SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM t WHERE {on})
+"""
+
+
+# Silver quotes of ingestion dates 2026-03-01..2026-03-07 rebuilt and upserted into the stored table.
+SILVER_MARKETS_BACKFILL_SQL = upsert_sql(
+    "quote_history",
+    _silver_sql("SELECT * FROM market_quotes_raw WHERE date BETWEEN '2026-03-01' AND '2026-03-07'", collapse=True),
+)

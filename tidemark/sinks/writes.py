@@ -98,3 +98,13 @@ def write_partitioned_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     path = new_work_dir(spark, "quotes-partitioned")
     write_table(read_table(spark, tables_dir, "quote_history"), path, "overwrite", contracts.QUOTE_PARTITIONS)
     return table_scan(spark, path, contracts.SILVER_QUOTES)
+
+
+# A partitioned write read back unchanged.
+WRITE_PARTITIONED_SQL = "SELECT * FROM quote_history"
+# An overwrite leaves exactly the batch.
+WRITE_OVERWRITE_SQL = "SELECT * FROM quote_updates"
+# An append keeps the stored rows and adds the batch.
+WRITE_MODES_APPEND_SQL = "SELECT * FROM quote_history UNION ALL SELECT * FROM quote_updates"
+# Compaction changes files, not rows.
+COMPACT_SILVER_PARTITIONS_SQL = "SELECT * FROM quote_history"

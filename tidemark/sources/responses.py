@@ -175,3 +175,81 @@ def market_quotes_extract_from_tables(spark: SparkSession, tables_dir: str) -> D
     responses = read_table(spark, tables_dir, "api_responses")
     run = latest_run_with(responses, contracts.MARKETS_ENDPOINT)
     return market_quotes_extract(responses, read_table(spark, tables_dir, "watchlist"), run)
+
+
+def _json_value_sql(element: str, field: T.StructField) -> str:
+    path = f"'$.{field.name}'"
+    kind = f"json_type({element}, {path})"
+    if isinstance(field.dataType, T.DoubleType):
+        return f"CASE WHEN {kind} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract({element}, {path}) AS DOUBLE) END AS {field.name}"
+    if isinstance(field.dataType, T.LongType):
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract({element}, {path}) AS BIGINT) END AS {field.name}"
+    return (
+        f"CASE WHEN {kind} IN ('OBJECT', 'ARRAY') THEN CAST(json_extract({element}, {path}) AS VARCHAR)"
+        f" ELSE json_extract_string({element}, {path}) END AS {field.name}"
+    )
+
+
+def array_records_sql(where: str, element: T.StructType) -> str:
+    """DuckDB text: one row per element of the array bodies selected by ``where``."""
+    fields = ", ".join(_json_value_sql("el", f) for f in element.fields)
+    return f"""
+WITH r AS (
+  SELECT request_id, attempt, body FROM api_responses
+  WHERE {where} AND json_valid(body) AND json_type(body) = 'ARRAY'
+), e AS (
+  SELECT request_id, attempt, CAST(i AS INTEGER) AS pos, json_extract(body, '$[' || i || ']') AS el
+  FROM r, range(CAST(json_array_length(body) AS BIGINT)) t(i)
+)
+SELECT request_id, attempt, pos, {fields} FROM e
+"""
+
+
+# Quote rows of every successful markets response.
+JSON_RECORDS_SCAN_SQL = array_records_sql("endpoint = 'coins/markets' AND status = 200", contracts.PARSED_QUOTE)
+
+# The same rows, as the landed-responses stream converges to them.
+LANDED_RESPONSES_STREAM_SQL = JSON_RECORDS_SCAN_SQL
+
+# Catalog rows of every successful catalog response.
+CATALOG_FULL_EXTRACT_SQL = array_records_sql("endpoint = 'coins/list' AND status = 200", CATALOG_ELEMENT)
+
+# Spot prices, one row per asset and currency.
+SPOT_PRICES_EXTRACT_SQL = """
+WITH r AS (
+  SELECT request_id, attempt, body FROM api_responses
+  WHERE endpoint = 'simple/price' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+), a AS (
+  SELECT request_id, attempt, k AS id, json_extract(body, '$."' || k || '"') AS prices
+  FROM r, unnest(json_keys(body)) u(k)
+)
+SELECT request_id, attempt, id, c AS currency,
+  CASE WHEN json_type(prices, '$."' || c || '"') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(prices, '$."' || c || '"') AS DOUBLE) END AS price
+FROM a, unnest(json_keys(prices)) v(c)
+"""
+
+# Usability of every landed response.
+QUARANTINE_BAD_PAYLOADS_SQL = """
+SELECT request_id, attempt, endpoint, status,
+  CASE WHEN status IS NULL OR status < 200 OR status > 299 THEN 'http_error'
+       WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_json'
+       WHEN endpoint IN ('coins/markets', 'coins/list') AND json_type(body) <> 'ARRAY' THEN 'wrong_shape'
+       WHEN endpoint IN ('simple/price', 'coins/tickers') AND json_type(body) <> 'OBJECT' THEN 'wrong_shape'
+       WHEN endpoint = 'coins/tickers' AND NOT list_contains(json_keys(body), 'tickers') THEN 'missing_field'
+       ELSE 'ok' END AS reason
+FROM api_responses
+"""
+
+# Watched USD quotes of the latest run with markets data.
+MARKET_QUOTES_EXTRACT_SQL = f"""
+WITH run AS (
+  SELECT max(run_id) AS run_id FROM api_responses
+  WHERE endpoint = 'coins/markets' AND status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+), recs AS ({array_records_sql(
+    "endpoint = 'coins/markets' AND status = 200 AND run_id = (SELECT run_id FROM run)"
+    " AND query LIKE '%vs_currency=usd%'",
+    contracts.PARSED_QUOTE,
+)})
+SELECT * FROM recs WHERE id IN (SELECT coin_id FROM watchlist WHERE vs_currency = 'usd')
+"""

@@ -43,3 +43,9 @@ def partition_folder_pattern(partition_cols: Sequence[str], values: dict[str, st
 def table_scan_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver quotes with their declared schema."""
     return read_table(spark, tables_dir, "quote_history").select(*contracts.column_names(contracts.SILVER_QUOTES))
+
+
+# The stored silver quotes as they are.
+TABLE_SCAN_SQL = "SELECT * FROM quote_history"
+# Rows of the date folders matching 2026-03-0*.
+PARTITION_GLOB_SCAN_SQL = "SELECT * FROM quote_history WHERE date LIKE '2026-03-0%'"

@@ -59,7 +59,10 @@ def process_bronze_batch(spark: SparkSession, batch: DataFrame, epoch: int, run_
         start = max_seq(spark, paths.bronze)
         order = [F.col("run_ts"), F.col("run_id"), F.col("request_id"), F.col("pos")]
         rows = numbered_after(latest, start, order).select(*BRONZE_COLUMNS)
-        merge_upsert(spark, rows, paths.bronze, contracts.BRONZE_QUOTES, contracts.QUOTE_KEY, BRONZE_LAYOUT, check_partitions=False)
+        merge_upsert(
+            spark, rows, paths.bronze, contracts.BRONZE_QUOTES, contracts.QUOTE_KEY, BRONZE_LAYOUT,
+            check_partitions=False, unique_source_keys=True,
+        )
     spark.createDataFrame([(int(epoch),)], "epoch long").write.mode("overwrite").parquet(marker)
 
 

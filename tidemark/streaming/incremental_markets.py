@@ -71,7 +71,10 @@ def process_quotes_batch(spark: SparkSession, batch: DataFrame, epoch: int, path
     if path_exists(spark, paths.silver):
         candidates = candidates.join(newer_in_silver(spark, paths.silver, candidates), on=["id", "last_updated"], how="left_anti")
     rows = finish_silver_rows(candidates, means)
-    merge_upsert(spark, rows, paths.silver, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, layout, check_partitions=False)
+    merge_upsert(
+        spark, rows, paths.silver, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, layout,
+        check_partitions=False, unique_source_keys=True,
+    )
 
 
 def incremental_markets_stream(
