@@ -50,7 +50,7 @@ def process_bronze_batch(spark: SparkSession, batch: DataFrame, epoch: int, run_
     quotes = batch_quotes(batch, run_log)
     keyless = F.col("id").isNull() | F.col("last_updated").isNull() | (F.col("last_updated") == "")
     bad = quotes.where(keyless).withColumn("_seq", F.lit(None).cast("long")).select(*BRONZE_COLUMNS)
-    write_table(bad, epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=True)
+    write_table(bad, epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
     good = quotes.where(~keyless)
     latest = keep_first(
         good, ["id", "last_updated"], [F.desc("run_ts"), F.desc("run_id"), F.asc("request_id"), F.asc("pos")]

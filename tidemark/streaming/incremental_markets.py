@@ -60,7 +60,7 @@ def process_quotes_batch(spark: SparkSession, batch: DataFrame, epoch: int, path
     if batch.isEmpty():
         return
     upsert_bronze_store(spark, batch, paths.bronze_store)
-    write_table(quarantine_null_keys(batch), epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=True)
+    write_table(quarantine_null_keys(batch), epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
     slices = touched_slices(batch)
     if not slices:
         return

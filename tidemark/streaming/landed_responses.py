@@ -43,7 +43,7 @@ class ResponseStreamPaths:
 def process_responses_batch(batch: DataFrame, epoch: int, paths: ResponseStreamPaths) -> None:
     write_table(json_records_scan(batch), epoch_folder(paths.records, epoch), "overwrite", skip_empty=False)
     bad = quarantine_bad_payloads(batch).where(F.col("reason") != "ok")
-    write_table(bad, epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=True)
+    write_table(bad, epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
 
 
 def landed_responses_stream(
