@@ -27,20 +27,19 @@ def keep_first(
 ) -> DataFrame:
     """One row per ``keys`` group, the first by ``order``. Null keys equal each other.
 
-    Rows matching ``keep_all`` are all kept. They are spread over their own window groups
-    (salted by ``_seq``) so that a large set of such rows never lands in one group.
+    Rows matching ``keep_all`` are all kept and take no part in the grouping. They go
+    through a separate branch of the plan, so the grouped branch keeps its partial
+    (map-side) group limit and a hot key is cut down before the shuffle.
     """
     keys = [F.col(k) if isinstance(k, str) else k for k in keys]
+    if keep_all is not None:
+        keep_all = F.coalesce(keep_all, F.lit(False))
+    grouped = df if keep_all is None else df.where(~keep_all)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    firsts = grouped.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     if keep_all is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    salt = F.when(keep_all, F.col("_seq"))
-    w = Window.partitionBy(*keys, salt).orderBy(*order)
-    return (
-        df.withColumn("_rn", F.row_number().over(w))
-        .where((F.col("_rn") == 1) | keep_all)
-        .drop("_rn")
-    )
+        return firsts
+    return firsts.unionByName(df.where(keep_all))
 
 
 def dedup_quotes(raw: DataFrame) -> DataFrame:

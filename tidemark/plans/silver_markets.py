@@ -20,7 +20,7 @@ asset is spread over its hours and update times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import contracts
@@ -60,16 +60,18 @@ def enrich_hourly_quotes(raw: DataFrame) -> DataFrame:
 def collapse_across_slices(rows: DataFrame) -> DataFrame:
     """One row per (id, instant): the latest slice, then the first arrival.
 
-    Rows whose id or instant is null all stay. They are salted into their own groups so
-    that many of them never gather in one task.
+    The input is already deduplicated within each slice, so a group holds at most one row
+    per slice and spelling of the instant: groups are bounded by the number of hours, not
+    by the data, and one window pass suffices. Rows whose id or instant is null all stay;
+    they are salted by ``_seq`` into their own window groups, so many of them never
+    gather in one task.
     """
-    has_key = F.col("id").isNotNull() & F.col("last_updated").isNotNull()
-    return keep_first(
-        rows,
-        ["id", "last_updated"],
-        [F.desc_nulls_last("date"), F.desc_nulls_last(HOUR_N), F.asc("_seq")],
-        keep_all=~has_key,
+    keyless = ~(F.col("id").isNotNull() & F.col("last_updated").isNotNull())
+    salt = F.when(keyless, F.col("_seq"))
+    w = Window.partitionBy("id", "last_updated", salt).orderBy(
+        F.desc_nulls_last("date"), F.desc_nulls_last(HOUR_N), F.asc("_seq")
     )
+    return rows.withColumn("_rn", F.row_number().over(w)).where((F.col("_rn") == 1) | keyless).drop("_rn")
 
 
 def build_silver_markets(raw: DataFrame) -> DataFrame:

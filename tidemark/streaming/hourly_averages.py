@@ -38,10 +38,10 @@ class AverageStreamPaths:
 
 
 def process_average_batch(spark: SparkSession, batch: DataFrame, paths: AverageStreamPaths) -> None:
-    if batch.isEmpty():
+    slices = touched_slices(batch)
+    if not slices and batch.isEmpty():
         return
     upsert_bronze_store(spark, batch, paths.bronze_store)
-    slices = touched_slices(batch)
     if not slices:
         return
     means = hourly_mean_prices(slice_survivors(bronze_rows_of(spark, paths.bronze_store, slices)))

@@ -57,11 +57,11 @@ def newer_in_silver(spark: SparkSession, silver: str, candidates: DataFrame) ->
 
 
 def process_quotes_batch(spark: SparkSession, batch: DataFrame, epoch: int, paths: SilverStreamPaths, layout=SILVER_LAYOUT):
-    if batch.isEmpty():
+    slices = touched_slices(batch)
+    if not slices and batch.isEmpty():
         return
     upsert_bronze_store(spark, batch, paths.bronze_store)
     write_table(quarantine_null_keys(batch), epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
-    slices = touched_slices(batch)
     if not slices:
         return
     survivors = slice_survivors(bronze_rows_of(spark, paths.bronze_store, slices))
