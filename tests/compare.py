@@ -30,7 +30,10 @@ def _canon(v):
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
-    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in df.schema.fields]
+    cols = [
+        F.unix_micros(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
     return [tuple(_canon(v) for v in r) for r in df.select(*cols).collect()]
 
 

@@ -253,3 +253,104 @@ WITH run AS (
 )})
 SELECT * FROM recs WHERE id IN (SELECT coin_id FROM watchlist WHERE vs_currency = 'usd')
 """
+
+
+def _flatten_struct_columns(df: DataFrame) -> DataFrame:
+    """Expand nested struct columns into dotted top-level columns (``market.name``)."""
+    while True:
+        nested = [f for f in df.schema.fields if isinstance(f.dataType, T.StructType)]
+        if not nested:
+            return df
+        cols = []
+        for f in df.schema.fields:
+            if isinstance(f.dataType, T.StructType):
+                cols += [F.col(f"`{f.name}`.`{c.name}`").alias(f"{f.name}.{c.name}") for c in f.dataType.fields]
+            else:
+                cols.append(F.col(f"`{f.name}`"))
+        df = df.select(*cols)
+
+
+def json_flatten(
+    responses: DataFrame,
+    record_path: list[str],
+    element: T.StructType,
+    meta: T.StructType | None = None,
+    keep=("request_id", "attempt"),
+) -> DataFrame:
+    """One row per element of the array found at ``record_path`` inside each object body.
+
+    Each row carries the body's top-level ``meta`` fields; nested objects become dotted
+    columns (``market.identifier``); an empty or missing list gives no rows, and so does a
+    body that is not a complete JSON object. ``pos`` is the element's position in its list.
+    """
+    meta = meta or T.StructType([])
+    inner: T.DataType = T.ArrayType(element)
+    for name in reversed(record_path[1:]):
+        inner = T.ArrayType(T.StructType([T.StructField(name, inner)]))
+    envelope = T.StructType(list(meta.fields) + [T.StructField(record_path[0], inner)])
+    parsed = responses.where(is_json_object("body")).select(*keep, F.from_json("body", envelope).alias("_env"))
+    rows = parsed.select(*keep, *[F.col(f"_env.{f.name}").alias(f.name) for f in meta.fields], F.col(f"_env.{record_path[0]}").alias("_items"))
+    meta_names = [f.name for f in meta.fields]
+    for name in record_path[1:]:
+        rows = rows.select(*keep, *meta_names, F.explode("_items").alias("_outer")).select(
+            *keep, *meta_names, F.col(f"_outer.{name}").alias("_items")
+        )
+    exploded = rows.select(*keep, *meta_names, F.posexplode("_items").alias("pos", "_rec"))
+    flat = exploded.select(
+        *keep, *meta_names, F.col("pos").cast("int").alias("pos"), *[F.col(f"_rec.{f.name}").alias(f.name) for f in element.fields]
+    )
+    return _flatten_struct_columns(flat)
+
+
+# One exchange ticker of a tickers response.
+TICKER = T.StructType(
+    [
+        T.StructField("base", T.StringType()),
+        T.StructField("target", T.StringType()),
+        T.StructField(
+            "market",
+            T.StructType(
+                [
+                    T.StructField("name", T.StringType()),
+                    T.StructField("identifier", T.StringType()),
+                    T.StructField("has_trading_incentive", T.BooleanType()),
+                ]
+            ),
+        ),
+        T.StructField("last", T.DoubleType()),
+        T.StructField("volume", T.DoubleType()),
+        T.StructField("timestamp", T.StringType()),
+    ]
+)
+TICKER_META = T.StructType([T.StructField("name", T.StringType())])
+
+
+def json_flatten_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exchange tickers of every successful tickers response, one row each, with the asset name."""
+    responses = successful(read_table(spark, tables_dir, "api_responses"), contracts.TICKERS_ENDPOINT)
+    return json_flatten(responses, ["tickers"], TICKER, TICKER_META)
+
+
+# Exchange tickers flattened, with the asset name of their response.
+JSON_FLATTEN_SQL = """
+WITH r AS (
+  SELECT request_id, attempt, body FROM api_responses
+  WHERE endpoint = 'coins/tickers' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.tickers') = 'ARRAY'
+), e AS (
+  SELECT request_id, attempt, json_extract_string(body, '$.name') AS name, CAST(i AS INTEGER) AS pos,
+    json_extract(body, '$.tickers[' || i || ']') AS el
+  FROM r, range(CAST(json_array_length(body, '$.tickers') AS BIGINT)) t(i)
+)
+SELECT request_id, attempt, name, pos,
+  json_extract_string(el, '$.base') AS base,
+  json_extract_string(el, '$.target') AS target,
+  json_extract_string(el, '$.market.name') AS "market.name",
+  json_extract_string(el, '$.market.identifier') AS "market.identifier",
+  CASE WHEN json_type(el, '$.market.has_trading_incentive') = 'BOOLEAN'
+       THEN CAST(json_extract(el, '$.market.has_trading_incentive') AS BOOLEAN) END AS "market.has_trading_incentive",
+  CASE WHEN json_type(el, '$.last') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(el, '$.last') AS DOUBLE) END AS last,
+  CASE WHEN json_type(el, '$.volume') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(el, '$.volume') AS DOUBLE) END AS volume,
+  json_extract_string(el, '$.timestamp') AS timestamp
+FROM e
+"""
