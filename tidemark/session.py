@@ -48,3 +48,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+# SQL settings the jobs are designed around on a large cluster. All are runtime settings:
+# adaptive execution re-plans joins and partition counts from measured sizes, splits
+# skewed join and rebalance partitions, and broadcasts a join side only when its
+# measured size is under the threshold.
+CLUSTER_SQL_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def apply_cluster_conf(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply :data:`CLUSTER_SQL_CONF`; ``shuffle_partitions`` sets the initial shuffle width
+    (adaptive execution coalesces it down for small stages)."""
+    for key, value in CLUSTER_SQL_CONF.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
