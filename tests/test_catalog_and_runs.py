@@ -1,4 +1,4 @@
-"""Catalog cleaning, snapshot changes and run cadence on hand-built rows."""
+"""Catalog cleaning, snapshot changes and run cadence on hand-built rows (made up for the tests)."""
 
 from __future__ import annotations
 

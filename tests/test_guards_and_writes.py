@@ -1,4 +1,4 @@
-"""Load guards and write modes."""
+"""Load guards and write modes. All rows are made up for the tests."""
 
 from __future__ import annotations
 

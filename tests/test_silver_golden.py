@@ -1,4 +1,7 @@
-"""Silver rules on a hand-built ingestion slice, including odd rows."""
+"""Silver rules on a hand-built ingestion slice, including odd rows.
+
+All quotes here are made up for the tests.
+"""
 
 from __future__ import annotations
 
