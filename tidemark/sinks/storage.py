@@ -17,11 +17,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_files(spark: SparkSession, files: list[str]) -> int:
-    """Remove the listed data files (not folders). Returns how many were removed."""
+def remove_files(spark: SparkSession, file_uris: list[str]) -> int:
+    """Remove the listed data files (not folders), given as URIs such as Spark's
+    ``_metadata.file_path`` (percent-encoded). Returns how many were removed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    for f in files:
-        fs, p = _fs_path(spark, f)
+    for uri in file_uris:
+        p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        fs = p.getFileSystem(conf)
         if fs.exists(p) and fs.isFile(p) and fs.delete(p, False):
             removed += 1
     return removed
