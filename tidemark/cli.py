@@ -121,3 +121,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
     apply_cluster_conf(spark, args.shuffle_partitions)
     print(json.dumps(run(spark, args)))
+
+
+if __name__ == "__main__":
+    main()
