@@ -18,7 +18,14 @@ from tidemark.operators.prices import HOUR_N, hourly_mean_prices
 from tidemark.plans.silver_markets import slice_survivors
 from tidemark.sinks.writes import write_table
 from tidemark import contracts
-from tidemark.streaming.batches import bronze_rows_of, landed_stream, read_epochs, run_to_completion, touched_slices, upsert_bronze_store
+from tidemark.streaming.batches import (
+    bronze_rows_of,
+    landed_stream,
+    profile_batch,
+    read_epochs,
+    run_to_completion,
+    upsert_bronze_store,
+)
 
 HOURLY_AVERAGES = T.StructType(
     [
@@ -38,10 +45,11 @@ class AverageStreamPaths:
 
 
 def process_average_batch(spark: SparkSession, batch: DataFrame, paths: AverageStreamPaths) -> None:
-    slices = touched_slices(batch)
-    if not slices and batch.isEmpty():
+    profile = profile_batch(batch)
+    if not profile.rows:
         return
-    upsert_bronze_store(spark, batch, paths.bronze_store)
+    upsert_bronze_store(spark, batch, paths.bronze_store, profile.dates)
+    slices = profile.slices
     if not slices:
         return
     means = hourly_mean_prices(slice_survivors(bronze_rows_of(spark, paths.bronze_store, slices)))

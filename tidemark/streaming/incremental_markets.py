@@ -29,7 +29,7 @@ from tidemark.streaming.batches import (
     epoch_folder,
     landed_stream,
     run_to_completion,
-    touched_slices,
+    profile_batch,
     upsert_bronze_store,
 )
 
@@ -57,11 +57,13 @@ def newer_in_silver(spark: SparkSession, silver: str, candidates: DataFrame) ->
 
 
 def process_quotes_batch(spark: SparkSession, batch: DataFrame, epoch: int, paths: SilverStreamPaths, layout=SILVER_LAYOUT):
-    slices = touched_slices(batch)
-    if not slices and batch.isEmpty():
+    profile = profile_batch(batch)
+    if not profile.rows:
         return
-    upsert_bronze_store(spark, batch, paths.bronze_store)
-    write_table(quarantine_null_keys(batch), epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
+    upsert_bronze_store(spark, batch, paths.bronze_store, profile.dates)
+    if profile.keyless:
+        write_table(quarantine_null_keys(batch), epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
+    slices = profile.slices
     if not slices:
         return
     survivors = slice_survivors(bronze_rows_of(spark, paths.bronze_store, slices))
