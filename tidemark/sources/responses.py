@@ -354,3 +354,16 @@ SELECT request_id, attempt, name, pos,
   json_extract_string(el, '$.timestamp') AS timestamp
 FROM e
 """
+
+
+def read_json_array_files(spark: SparkSession, path: str, element: T.StructType) -> DataFrame:
+    """Rows of landed response files, each holding one JSON array of objects (a body as sent).
+
+    Multi-line JSON is read whole per file, with the element schema given (no inference);
+    an object that does not parse as the schema lands in ``_corrupt_record`` instead of
+    being dropped, and the source file of every row is kept in ``source_file``.
+    """
+    schema = T.StructType(list(element.fields) + [T.StructField("_corrupt_record", T.StringType())])
+    reader = spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
+    df = reader.json(path)
+    return df.select(*[f.name for f in schema.fields], F.col("_metadata.file_path").alias("source_file"))
