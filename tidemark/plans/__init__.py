@@ -1,0 +1 @@
+"""Whole jobs: bronze loads, catalog refreshes, silver builds and backfills, the hourly run."""

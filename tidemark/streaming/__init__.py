@@ -1,0 +1 @@
+"""Restart-safe Structured Streaming versions of the incremental jobs."""
