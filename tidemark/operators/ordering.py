@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from tidemark.session import read_table
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def with_positions(
+    df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None
+) -> DataFrame:
     """Add a 1-based position following ``order`` across the whole table, with no gaps.
 
     A window without a partition would pull every row into one task. Instead the rows are
-    range-partitioned on the order keys (a fixed partition count, which adaptive execution
-    leaves as it is), sorted inside each partition, and numbered from the partition's
-    offset. The offsets come from a count per partition: one row per partition, so the
-    broadcast side is bounded by the partition count, not by the data.
+    range-partitioned on the order keys (an explicit partition count, which adaptive
+    execution leaves as it is; ``spark.sql.shuffle.partitions`` unless given), sorted
+    inside each partition, and numbered from the partition's offset. The row's place in
+    its partition comes from ``monotonically_increasing_id``, whose documented layout
+    keeps the partition id in the upper 31 bits and the record number in the lower 33.
+    The offsets come from a count per partition: one row per partition, so the broadcast
+    side is bounded by the partition count, not by the data.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -38,6 +43,11 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     )
 
 
+def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """A range-partition count for numbering ``rows`` rows (at least one)."""
+    return max(1, -(-rows // rows_per_partition))
+
+
 def market_cap_order() -> list[Column]:
     """Market cap descending (nulls last), then id and last_updated ascending (nulls last)."""
     return [F.desc_nulls_last("market_cap"), F.asc_nulls_last("id"), F.asc_nulls_last("last_updated")]

@@ -55,10 +55,11 @@ def process_bronze_batch(spark: SparkSession, batch: DataFrame, epoch: int, run_
     latest = keep_first(
         good, ["id", "last_updated"], [F.desc("run_ts"), F.desc("run_id"), F.asc("request_id"), F.asc("pos")]
     )
-    if not latest.isEmpty():
+    count = latest.count()
+    if count:
         start = max_seq(spark, paths.bronze)
         order = [F.col("run_ts"), F.col("run_id"), F.col("request_id"), F.col("pos")]
-        rows = numbered_after(latest, start, order).select(*BRONZE_COLUMNS)
+        rows = numbered_after(latest, start, order, count).select(*BRONZE_COLUMNS)
         merge_upsert(
             spark, rows, paths.bronze, contracts.BRONZE_QUOTES, contracts.QUOTE_KEY, BRONZE_LAYOUT,
             check_partitions=False, unique_source_keys=True,
