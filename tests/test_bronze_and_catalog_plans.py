@@ -152,3 +152,21 @@ def test_preview_rows_takes_nulls_first(spark):
             for i in ["c", "b", "a", None, "b", "d", "e"]]
     out = [(r["id"], r["last_updated"] is None) for r in preview_rows(frame(spark, contracts.SILVER_QUOTES, rows)).collect()]
     assert out == [(None, False), ("a", False), ("b", True), ("b", True), ("c", False)]
+
+
+def test_hourly_run_skips_a_run_too_soon_after_the_last(spark, work_dir):
+    responses = _responses(spark, MARKET_RESPONSES + CATALOG_RESPONSES)
+    tables = HourlyRunTables(
+        bronze_catalog=f"{work_dir}/bc", silver_catalog=f"{work_dir}/sc", bronze_quotes=f"{work_dir}/bq",
+        silver_quotes=f"{work_dir}/sq", run_log=f"{work_dir}/log", silver_layout=("date",),
+    )
+    last = RUN_TS - dt.timedelta(minutes=59, seconds=59)
+    write_table(frame(spark, contracts.RUN_LOG, [{"run_id": 6, "job_name": "markets_incremental", "run_ts": last}]), tables.run_log, "overwrite")
+    report = [r["step"] for r in hourly_run(spark, responses, 7, 8, RUN_TS, tables).collect()]
+    assert report == ["skipped_too_soon"]
+    assert not os.path.exists(tables.bronze_quotes)
+    gap_log = f"{work_dir}/log2"
+    write_table(frame(spark, contracts.RUN_LOG, [{"run_id": 6, "job_name": "markets_incremental", "run_ts": RUN_TS - dt.timedelta(hours=3)}]), gap_log, "overwrite")
+    tables.run_log = gap_log
+    steps = [r["step"] for r in hourly_run(spark, responses, 7, 8, RUN_TS, tables).collect()]
+    assert steps[0] == "gap_since_last_run" and "silver_markets" in steps

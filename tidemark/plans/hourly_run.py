@@ -8,7 +8,9 @@ Steps, all stamped with the run time of the markets run being loaded:
 4. build silver for the run's ingestion hour from bronze and upsert it into silver;
 5. append the run to the run log, only after every write succeeded.
 
-Returns one row per step with the rows it wrote.
+Before anything, the run is checked against the last logged markets run: under an hour
+later it is skipped, over two hours later it proceeds and the gap is reported. Returns
+one row per step with the rows it wrote.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from tidemark import contracts
 from tidemark.operators.filters import filter_hour_slice
 from tidemark.plans.bronze import bronze_catalog_refresh, bronze_markets_load, silver_catalog_refresh
 from tidemark.plans.silver_markets import publish_silver_markets
+from tidemark.sinks.storage import path_exists
 from tidemark.sinks.writes import write_table
 from tidemark.sources.tables import table_scan
 from tidemark.session import use_utc
@@ -43,6 +46,28 @@ class HourlyRunTables:
     silver_layout: tuple = contracts.QUOTE_PARTITIONS
 
 
+def spacing_since_last_run(
+    spark: SparkSession, run_log_path: str, run_ts, run_id: int, job_name: str = contracts.MARKETS_JOB
+) -> str:
+    """The cadence label of run ``run_id`` at ``run_ts`` against the job's previous logged
+    run: 'first', 'too_soon' (under 1 hour), 'on_time' (1 to 2 hours inclusive) or 'gap'."""
+    if not path_exists(spark, run_log_path):
+        return "first"
+    log = spark.read.schema(contracts.RUN_LOG).parquet(run_log_path)
+    earlier = log.where(
+        (F.col("job_name") == job_name) & (F.col("run_id") != int(run_id)) & (F.col("run_ts") <= F.lit(run_ts).cast("timestamp"))
+    )
+    last = F.max("run_ts")
+    now = F.lit(run_ts).cast("timestamp")
+    label = (
+        F.when(last.isNull(), F.lit("first"))
+        .when(now < last + F.expr("INTERVAL 1 HOUR"), F.lit("too_soon"))
+        .when(now <= last + F.expr("INTERVAL 2 HOURS"), F.lit("on_time"))
+        .otherwise(F.lit("gap"))
+    )
+    return earlier.agg(label.alias("label")).first()["label"]
+
+
 def hourly_run(
     spark: SparkSession,
     responses: DataFrame,
@@ -50,12 +75,19 @@ def hourly_run(
     catalog_run: int,
     run_ts,
     tables: HourlyRunTables,
+    enforce_spacing: bool = True,
 ) -> DataFrame:
+    """Run the hourly job. With ``enforce_spacing`` a run less than an hour after the last
+    logged markets run writes nothing (reported as ``skipped_too_soon``); a run more than two
+    hours after it proceeds and is reported as ``gap_since_last_run``."""
     use_utc(spark)
+    spacing = spacing_since_last_run(spark, tables.run_log, run_ts, markets_run) if enforce_spacing else "unchecked"
+    if spacing == "too_soon":
+        return spark.createDataFrame([("skipped_too_soon", tables.run_log, 0)], REPORT)
     runs = spark.createDataFrame([(int(markets_run),), (int(catalog_run),)], "run_id long")
     run_times = runs.select("run_id", F.lit(run_ts).cast("timestamp").alias("run_ts"), F.lit(None).cast("string").alias("job_name"))
     date, hour = run_ts.strftime("%Y-%m-%d"), run_ts.strftime("%H")
-    report = []
+    report = [("gap_since_last_run", tables.run_log, 0)] if spacing == "gap" else []
 
     cat = bronze_catalog_refresh(spark, responses, run_times, runs.where(F.col("run_id") == int(catalog_run)), tables.bronze_catalog)
     report.append(("bronze_catalog_refresh", tables.bronze_catalog, cat.rows))
