@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--landing", required=True)
     st.add_argument("--root", required=True, help="folder for the bronze store, silver, quarantine and checkpoint")
     st.add_argument("--files-per-batch", type=int, default=None)
+    st.add_argument("--layout", default="date", help="silver and bronze store folders, e.g. date,hour at scale")
 
     k = sub.add_parser("compact", help="rewrite each partition of a silver table into fewer files")
     k.add_argument("--table", required=True)
@@ -106,7 +107,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.job == "stream-silver":
         root = args.root.rstrip("/")
         paths = SilverStreamPaths(f"{root}/bronze", f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint")
-        silver = incremental_markets_stream(spark, args.landing, paths, args.files_per_batch)
+        layout = _layout(args.layout)
+        silver = incremental_markets_stream(spark, args.landing, paths, args.files_per_batch, layout, layout)
         return {"silver_rows": silver.count()}
     if args.job == "compact":
         result = compact_partitions(

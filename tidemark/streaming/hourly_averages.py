@@ -19,6 +19,7 @@ from tidemark.plans.silver_markets import slice_survivors
 from tidemark.sinks.writes import write_table
 from tidemark import contracts
 from tidemark.streaming.batches import (
+    BRONZE_STORE_LAYOUT,
     bronze_rows_of,
     landed_stream,
     profile_batch,
@@ -48,7 +49,7 @@ def process_average_batch(spark: SparkSession, batch: DataFrame, paths: AverageS
     profile = profile_batch(batch)
     if not profile.rows:
         return
-    upsert_bronze_store(spark, batch, paths.bronze_store, profile.dates)
+    upsert_bronze_store(spark, batch, paths.bronze_store, profile.partition_ids(BRONZE_STORE_LAYOUT))
     slices = profile.slices
     if not slices:
         return

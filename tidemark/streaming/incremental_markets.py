@@ -25,6 +25,7 @@ from tidemark.sinks.storage import path_exists
 from tidemark.sinks.writes import write_table
 from tidemark.sources.tables import table_scan
 from tidemark.streaming.batches import (
+    BRONZE_STORE_LAYOUT,
     bronze_rows_of,
     epoch_folder,
     landed_stream,
@@ -56,11 +57,18 @@ def newer_in_silver(spark: SparkSession, silver: str, candidates: DataFrame) ->
     ).select("id", "last_updated")
 
 
-def process_quotes_batch(spark: SparkSession, batch: DataFrame, epoch: int, paths: SilverStreamPaths, layout=SILVER_LAYOUT):
+def process_quotes_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    epoch: int,
+    paths: SilverStreamPaths,
+    layout=SILVER_LAYOUT,
+    bronze_layout=BRONZE_STORE_LAYOUT,
+):
     profile = profile_batch(batch)
     if not profile.rows:
         return
-    upsert_bronze_store(spark, batch, paths.bronze_store, profile.dates)
+    upsert_bronze_store(spark, batch, paths.bronze_store, profile.partition_ids(bronze_layout), bronze_layout)
     if profile.keyless:
         write_table(quarantine_null_keys(batch), epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
     slices = profile.slices
@@ -80,13 +88,22 @@ def process_quotes_batch(spark: SparkSession, batch: DataFrame, epoch: int, path
 
 
 def incremental_markets_stream(
-    spark: SparkSession, landing_dir: str, paths: SilverStreamPaths, files_per_batch: int | None = None, layout=SILVER_LAYOUT
+    spark: SparkSession,
+    landing_dir: str,
+    paths: SilverStreamPaths,
+    files_per_batch: int | None = None,
+    layout=SILVER_LAYOUT,
+    bronze_layout=BRONZE_STORE_LAYOUT,
 ) -> DataFrame:
-    """Run the stream over everything landed so far and return the silver table."""
+    """Run the stream over everything landed so far and return the silver table.
+
+    ``layout`` and ``bronze_layout`` are the folder layouts of silver and of the bronze
+    store; by (date, hour) a micro-batch rereads and rewrites only the hours it touches.
+    """
     stream = landed_stream(spark, landing_dir, contracts.BRONZE_QUOTES, files_per_batch)
     run_to_completion(
         stream,
-        lambda df, epoch: process_quotes_batch(spark, df, epoch, paths, layout),
+        lambda df, epoch: process_quotes_batch(spark, df, epoch, paths, layout, bronze_layout),
         paths.checkpoint,
         "incremental_markets",
     )
