@@ -45,23 +45,32 @@ class AverageStreamPaths:
     checkpoint: str
 
 
-def process_average_batch(spark: SparkSession, batch: DataFrame, paths: AverageStreamPaths) -> None:
+def process_average_batch(
+    spark: SparkSession, batch: DataFrame, paths: AverageStreamPaths, bronze_layout=BRONZE_STORE_LAYOUT
+) -> None:
     profile = profile_batch(batch)
     if not profile.rows:
         return
-    upsert_bronze_store(spark, batch, paths.bronze_store, profile.partition_ids(BRONZE_STORE_LAYOUT))
+    upsert_bronze_store(spark, batch, paths.bronze_store, profile.partition_ids(bronze_layout), bronze_layout)
     slices = profile.slices
     if not slices:
         return
     means = hourly_mean_prices(slice_survivors(bronze_rows_of(spark, paths.bronze_store, slices)))
     rows = means.select("coin", "date", F.lpad(F.col(HOUR_N).cast("string"), 2, "0").alias("hour"), "avg_price")
-    write_table(rows, paths.averages, "overwrite", ("date", "hour"), dynamic=True)
+    # Hours here come from integer slices and dates are never null, so no value check is needed.
+    write_table(rows, paths.averages, "overwrite", ("date", "hour"), dynamic=True, check_partitions=False)
 
 
 def hourly_avg_price_stream(
-    spark: SparkSession, landing_dir: str, paths: AverageStreamPaths, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    paths: AverageStreamPaths,
+    files_per_batch: int | None = None,
+    bronze_layout=BRONZE_STORE_LAYOUT,
 ) -> DataFrame:
     """Run the stream over everything landed so far and return the averages table."""
     stream = landed_stream(spark, landing_dir, contracts.BRONZE_QUOTES, files_per_batch)
-    run_to_completion(stream, lambda df, epoch: process_average_batch(spark, df, paths), paths.checkpoint, "hourly_avg_price")
+    run_to_completion(
+        stream, lambda df, epoch: process_average_batch(spark, df, paths, bronze_layout), paths.checkpoint, "hourly_avg_price"
+    )
     return read_epochs(spark, paths.averages, HOURLY_AVERAGES)
