@@ -169,3 +169,15 @@ def test_silver_stream_with_hourly_layouts_matches_batch_build(spark, work_dir):
     )
     assert _same(silver, expected)
     assert table_scan(spark, paths.bronze_store, contracts.BRONZE_QUOTES).count() == len({r["_seq"] for r in rows})
+
+
+def test_batch_profile_tolerates_null_partition_values(spark):
+    from tidemark.streaming.batches import profile_batch
+
+    rows = [{"_seq": 1, "id": "a", "last_updated": "2026-03-01T00:00:00Z", "date": None, "hour": "01"},
+            {"_seq": 2, "id": None, "last_updated": "x", "date": "2026-03-01", "hour": None},
+            {"_seq": 3, "id": "b", "last_updated": "2026-03-01T00:00:00Z", "date": "2026-03-01", "hour": "5"}]
+    profile = profile_batch(frame(spark, contracts.BRONZE_QUOTES, rows))
+    assert profile.rows == 3 and profile.keyless == 1
+    assert profile.slices == [("2026-03-01", 5)]
+    assert profile.partition_ids(("date", "hour")) == ["2026-03-01\u00015"]
