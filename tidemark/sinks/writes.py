@@ -44,6 +44,7 @@ def write_table(
     skip_empty: bool = True,
     dynamic: bool = False,
     check_partitions: bool = True,
+    relayout: bool = True,
 ) -> WriteResult:
     """Write ``df`` as Parquet at ``path``.
 
@@ -55,6 +56,8 @@ def write_table(
     - an empty ``df`` writes nothing when ``skip_empty``, so an overwrite cannot blank a table.
 
     The number of rows written is observed during the write, not counted beforehand.
+    ``relayout=False`` skips the rebalance for input already grouped by partition (such as
+    a staging folder written by this function), saving a shuffle.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
@@ -64,7 +67,8 @@ def write_table(
     if skip_empty and df.isEmpty():
         return WriteResult(False, 0)
     obs = Observation()
-    observed = laid_out(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
+    source = laid_out(df, partition_by) if relayout else df
+    observed = source.observe(obs, F.count(F.lit(1)).alias("rows"))
     existed = path_exists(observed.sparkSession, path) if mode == "ignore" else False
     writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     if partition_by:
@@ -88,7 +92,7 @@ def compact_partitions(
     staged = write_table(current, staging, "overwrite", partition_by, skip_empty=True)
     if not staged.written:
         return staged
-    result = write_table(table_scan(spark, staging, schema), path, "overwrite", partition_by, dynamic=True)
+    result = write_table(table_scan(spark, staging, schema), path, "overwrite", partition_by, dynamic=True, relayout=False)
     remove_own_folder(spark, staging)
     return result
 
