@@ -170,3 +170,23 @@ def test_hourly_run_skips_a_run_too_soon_after_the_last(spark, work_dir):
     tables.run_log = gap_log
     steps = [r["step"] for r in hourly_run(spark, responses, 7, 8, RUN_TS, tables).collect()]
     assert steps[0] == "gap_since_last_run" and "silver_markets" in steps
+
+
+def test_spacing_gate_boundaries(spark, work_dir):
+    from tidemark.plans.hourly_run import spacing_since_last_run
+
+    path = f"{work_dir}/log"
+    assert spacing_since_last_run(spark, path, RUN_TS, 7) == "first"
+    cases = {
+        dt.timedelta(minutes=59, seconds=59): "too_soon",
+        dt.timedelta(hours=1): "on_time",
+        dt.timedelta(hours=2): "on_time",
+        dt.timedelta(hours=2, microseconds=1): "gap",
+    }
+    for i, (gap, label) in enumerate(cases.items()):
+        log = f"{path}{i}"
+        rows = [{"run_id": 6, "job_name": "markets_incremental", "run_ts": RUN_TS - gap},
+                {"run_id": 7, "job_name": "markets_incremental", "run_ts": RUN_TS},
+                {"run_id": 5, "job_name": "catalog_full", "run_ts": RUN_TS - dt.timedelta(minutes=1)}]
+        write_table(frame(spark, contracts.RUN_LOG, rows), log, "overwrite")
+        assert spacing_since_last_run(spark, log, RUN_TS, 7) == label
