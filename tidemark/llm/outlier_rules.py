@@ -34,7 +34,10 @@ SUBSET = 0.75
 CHI2_AT_SUBSET = 6.626
 # Typical counts that a text is taken to have beside its own, so that a few words cannot be outliers.
 PRIOR_WORDS, PRIOR_WORD_CHARS, PRIOR_MARKS = 50, 5.0, 0.12
+# Smaller differences between texts are of no interest, and keep the estimates of uniform groups regular.
 SMALLEST_SPREAD = 0.05
+# The customary cutoff: the root of the chi-squared distribution's 0.975 quantile.
+MAX_DISTANCE = 3.58
 REFINEMENTS = 5
 
 
@@ -113,7 +116,7 @@ def _with_peers(counted: DataFrame, min_rows: int) -> DataFrame:
     return grouped.withColumn("peers", F.when(F.col("is_large"), F.col("own")).otherwise(pooled)).drop("own", "is_large")
 
 
-def judge_texts(docs: DataFrame, max_distance: float = 9.0, min_rows: int = 50) -> DataFrame:
+def judge_texts(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_rows: int = 50) -> DataFrame:
     """The counts of every text of ``docs``, its distance from its peers, and whether it is kept."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counted = docs.select("doc_id", "lang", "source", text_counts(F.col("text")).alias("counts")).select("doc_id", "lang", "source", "counts.*")
