@@ -46,8 +46,11 @@ def features(counts: TextCounts) -> list[float]:
     ]
 
 
+N_FEATURES = len(features(count_text(None)))
+
+
 def feature_matrix(texts: pd.Series) -> np.ndarray:
-    return np.array([features(count_text(t)) for t in texts], dtype=float).reshape(len(texts), -1)
+    return np.array([features(count_text(t)) for t in texts], dtype=float).reshape(-1, N_FEATURES)
 
 
 @dataclass
@@ -176,7 +179,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAI
     # At most max_rows pairs of an id and a label are broadcast.
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "quality", measure("text").alias("x"))
     sample = rows.orderBy("doc_id", "quality", "x").limit(max_rows).toPandas()
-    x = np.array(sample["x"].tolist(), dtype=float).reshape(len(sample), -1)
+    x = np.array(sample["x"].tolist(), dtype=float).reshape(-1, N_FEATURES)
     return fit_model(x, sample["quality"].to_numpy(dtype=float))
 
 
