@@ -19,7 +19,7 @@ from tidemark.operators.quality import (
     require_columns,
 )
 from tidemark.plans.silver_markets import publish_silver_markets
-from tidemark.sinks.writes import compact_partitions, write_table
+from tidemark.sinks.writes import compact_partitions, publish_version, write_table
 from tidemark.sources.tables import table_scan
 from tests.rows import frame
 
@@ -109,13 +109,24 @@ def test_partitioned_write_keeps_padding_and_refuses_null_values(spark, work_dir
         write_table(_df(spark, [("c", None, 3)]), f"{work_dir}/u", "overwrite", ["hour"])
 
 
-def test_compaction_keeps_rows_and_does_not_add_files(spark, work_dir):
-    path = f"{work_dir}/t"
-    df = _df(spark, [(str(i), f"{i % 3:02d}", i) for i in range(60)])
+@pytest.mark.parametrize("file_bytes", [256 << 20, 1500, 1])
+def test_compaction_keeps_rows_and_never_adds_files(spark, work_dir, file_bytes):
+    path, compacted = f"{work_dir}/t", f"{work_dir}/compacted"
+    df = _df(spark, [(str(i), f"{i % 3:02d}", i) for i in range(60)] + [("none", None, 1)] * 2)
     df.repartition(6).write.partitionBy("hour").parquet(path)
-    before = {h: len(glob.glob(f"{path}/hour={h}/*.parquet")) for h in ("00", "01", "02")}
-    rows_before = sorted(tuple(r) for r in table_scan(spark, path, SCHEMA).collect())
-    compact_partitions(spark, path, SCHEMA, ["hour"], f"{work_dir}/staging")
-    after = {h: len(glob.glob(f"{path}/hour={h}/*.parquet")) for h in ("00", "01", "02")}
-    assert sorted(tuple(r) for r in table_scan(spark, path, SCHEMA).collect()) == rows_before
-    assert all(after[h] <= before[h] for h in before) and sum(after.values()) < sum(before.values())
+    files = lambda root: {h: len(glob.glob(f"{root}/hour={h}/*.parquet")) for h in ("00", "01", "02", "__HIVE_DEFAULT_PARTITION__")}
+    rows = lambda table: sorted(map(tuple, table.collect()), key=str)
+    before = files(path)
+    compact_partitions(spark, path, SCHEMA, ["hour"], compacted, file_bytes)
+    assert rows(table_scan(spark, compacted, SCHEMA)) == rows(table_scan(spark, path, SCHEMA)) == rows(df)
+    after = files(compacted)
+    assert files(path) == before and all(after[h] <= before[h] for h in before)
+    if file_bytes > 1 << 20:
+        assert set(after.values()) == {1}
+
+
+def test_readers_of_a_view_move_to_the_compacted_table_at_once(spark, work_dir):
+    for version, rows in enumerate(([("a", "05", 1)], [("a", "05", 1), ("b", "06", 2)])):
+        write_table(_df(spark, rows), f"{work_dir}/v{version}", "overwrite", ["hour"])
+        publish_version(spark, "quotes_view", f"{work_dir}/v{version}", SCHEMA, ["hour"])
+        assert sorted(map(tuple, spark.table("quotes_view").collect())) == rows

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark import contracts
@@ -13,7 +14,7 @@ from tidemark.operators.prices import avg_price_by_coin
 from tidemark.plans.silver_markets import build_silver_markets, enrich_hourly_quotes
 from tidemark.sources.responses import json_records_scan
 from tidemark.sources.tables import table_scan
-from tidemark.streaming.bronze_markets import BronzeStreamPaths, bronze_markets_stream
+from tidemark.streaming.bronze_markets import BronzeStreamPaths, bronze_markets_stream, newest_of_runs
 from tidemark.streaming.hourly_averages import AverageStreamPaths, hourly_avg_price_stream
 from tidemark.streaming.incremental_markets import SilverStreamPaths, incremental_markets_stream, process_quotes_batch
 from tidemark.streaming.landed_responses import ResponseStreamPaths, landed_responses_stream
@@ -35,6 +36,10 @@ def _bronze_rows():
                 rows.append({"_seq": seq, "run_id": hour, "id": coin, "coin": coin, "last_updated": lu,
                              "current_price": price, "market_cap": 1.0, "total_volume": 2.0,
                              "date": "2026-03-01", "day": "01", "hour": str(hour) if k == 0 else f"{hour:02d}"})
+    for k, hour in enumerate(["noon", "", None, "123"]):  # hours that are no hour of a day
+        seq += 1
+        rows.append({"_seq": seq, "run_id": 9, "id": "a", "coin": "a", "last_updated": f"2026-03-01T00:0{k}:30.000Z",
+                     "current_price": float(k), "date": "2026-03-01", "day": "01", "hour": hour})
     rows.append(dict(rows[5]))  # a row landed twice
     return rows
 
@@ -97,7 +102,7 @@ def test_hourly_average_stream_keeps_late_rows(spark, work_dir):
     paths = AverageStreamPaths(f"{work_dir}/bronze", f"{work_dir}/averages", f"{work_dir}/ck")
     got = hourly_avg_price_stream(spark, landing, paths, files_per_batch=1)
     enriched = enrich_hourly_quotes(frame(spark, contracts.BRONZE_QUOTES, rows))
-    expected = avg_price_by_coin(enriched).where(F.col("hour").isNotNull())
+    expected = avg_price_by_coin(enriched)
     assert _same(got, expected)
 
 
@@ -126,18 +131,40 @@ RUNS = [
 RUN_LOG = [(1, dt.datetime(2026, 3, 1, 1)), (2, dt.datetime(2026, 3, 1, 2)), (3, dt.datetime(2026, 3, 1, 3))]
 
 
+def _bronze_paths(root):
+    return BronzeStreamPaths(f"{root}/responses", f"{root}/bronze", f"{root}/quarantine", f"{root}/ck")
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_bronze_stream_does_not_depend_on_landing_order(spark, work_dir, seed):
+    # Late runs, a run split over batches, a retry that lands before or after what it replaces.
+    retried = (2, [(1, 200, f"[{_quote('b', 't1', 5)},{_quote('gone', 't1', 6)}]"), (2, 200, f"[{_quote('b', 't3', 7)}]")])
+    split = (3, [(1, 200, f"[{_quote('b', 't1', 20)}]"), (1, 200, f"[{_quote('b', 't1', 22)},{_quote('d', 't1', 23)}]")])
+    rows = _responses([RUNS[0], retried, split])
+    run_log = frame(spark, contracts.RUN_LOG, [{"run_id": r, "job_name": "markets_incremental", "run_ts": t} for r, t in RUN_LOG])
+    random.Random(seed).shuffle(rows)
+    paths = _bronze_paths(work_dir)
+    for row in rows:
+        _land(spark, [row], f"{work_dir}/landing", contracts.API_RESPONSES)
+    got = bronze_markets_stream(spark, f"{work_dir}/landing", run_log, paths, files_per_batch=1).collect()
+    assert {(r["id"], r["last_updated"], r["current_price"], r["run_id"]) for r in got} == {
+        ("a", "t1", 1.0, 1), ("b", "t3", 7.0, 2), ("b", "t1", 20.0, 3), ("d", "t1", 23.0, 3)
+    }
+    assert [r["run_id"] for r in sorted(got, key=lambda r: r["_seq"])] == [1, 2, 3, 3]
+
+
 def test_bronze_stream_keeps_the_latest_run_per_key(spark, work_dir):
     landing = f"{work_dir}/landing"
     for run in RUNS:
         _land(spark, _responses([run]), landing, contracts.API_RESPONSES)
     run_log = frame(spark, contracts.RUN_LOG, [{"run_id": r, "job_name": "markets_incremental", "run_ts": t} for r, t in RUN_LOG])
-    paths = BronzeStreamPaths(f"{work_dir}/bronze", f"{work_dir}/quarantine", f"{work_dir}/ck", f"{work_dir}/done")
+    paths = _bronze_paths(work_dir)
     bronze = bronze_markets_stream(spark, landing, run_log, paths, files_per_batch=1).collect()
     got = sorted((r["id"], r["last_updated"], r["current_price"], r["run_id"], r["hour"]) for r in bronze)
     assert got == [("a", "t1", 10.0, 2, "02"), ("b", "t1", 20.0, 3, "03"), ("b", "t2", 21.0, 3, "03")]
     seqs = {r["run_id"]: r["_seq"] for r in bronze}
     assert seqs[2] < seqs[3]
-    assert spark.read.parquet(paths.quarantine).count() == 2
+    assert newest_of_runs(spark, paths.quarantine, paths).count() == 2
     again = bronze_markets_stream(spark, landing, run_log, paths, files_per_batch=1)
     assert again.count() == 3
 
@@ -179,5 +206,4 @@ def test_batch_profile_tolerates_null_partition_values(spark):
             {"_seq": 3, "id": "b", "last_updated": "2026-03-01T00:00:00Z", "date": "2026-03-01", "hour": "5"}]
     profile = profile_batch(frame(spark, contracts.BRONZE_QUOTES, rows))
     assert profile.rows == 3 and profile.keyless == 1
-    assert profile.slices == [("2026-03-01", 5)]
-    assert profile.partition_ids(("date", "hour")) == ["2026-03-01\u00015"]
+    assert set(profile.slices) == {(None, 1), ("2026-03-01", None), ("2026-03-01", 5)}

@@ -8,7 +8,7 @@ Every path is a table folder; ``spark.checkpoint.dir`` must name a shared folder
     python -m tidemark bronze-catalog --responses R --run-log L --catalog C --run-id 43
     python -m tidemark silver-catalog --catalog C --silver S --date 2026-03-05 --hour 07
     python -m tidemark stream-silver --landing D --root W
-    python -m tidemark compact --table S --layout date,hour
+    python -m tidemark compact --table S --layout date,hour --into S2 --view quotes
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import SparkSession
 from tidemark import contracts
 from tidemark.plans.bronze import bronze_catalog_refresh, bronze_markets_load, silver_catalog_refresh
 from tidemark.plans.silver_markets import publish_silver_markets, silver_markets_backfill
-from tidemark.session import apply_cluster_conf, new_work_dir, use_utc
-from tidemark.sinks.writes import compact_partitions
-from tidemark.sources.tables import table_scan
+from tidemark.session import apply_cluster_conf, prepare_session, read_stored
+from tidemark.sinks.writes import compact_partitions, publish_version
 from tidemark.streaming.incremental_markets import SilverStreamPaths, incremental_markets_stream
 
 
@@ -76,20 +75,22 @@ def _parser() -> argparse.ArgumentParser:
     k = sub.add_parser("compact", help="rewrite each partition of a silver table into fewer files")
     k.add_argument("--table", required=True)
     k.add_argument("--layout", required=True)
+    k.add_argument("--into", required=True, help="new folder for the compacted table")
+    k.add_argument("--view", default=None, help="catalog view to move to the compacted table")
     return p
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run one job; returns a small summary."""
-    use_utc(spark)
+    prepare_session(spark)
     read = spark.read.parquet
     if args.job == "silver":
         result, audit = publish_silver_markets(
-            spark, table_scan(spark, args.bronze, contracts.BRONZE_QUOTES), args.silver, _layout(args.layout)
+            spark, read_stored(spark, args.bronze, contracts.BRONZE_QUOTES), args.silver, _layout(args.layout)
         )
         return {"rows_written": result.rows_written, "hours": audit.count()}
     if args.job == "backfill":
-        bronze = table_scan(spark, args.bronze, contracts.BRONZE_QUOTES)
+        bronze = read_stored(spark, args.bronze, contracts.BRONZE_QUOTES)
         result = silver_markets_backfill(spark, bronze, args.silver, args.first, args.last, _layout(args.layout))
         return {"rows_written": result.rows_written, "partitions": result.partitions_rewritten}
     if args.job == "bronze-markets":
@@ -101,7 +102,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
         result = bronze_catalog_refresh(spark, read(args.responses), read(args.run_log), runs, args.catalog)
         return {"written": result.written, "rows": result.rows}
     if args.job == "silver-catalog":
-        catalog = table_scan(spark, args.catalog, contracts.BRONZE_CATALOG)
+        catalog = read_stored(spark, args.catalog, contracts.BRONZE_CATALOG)
         result = silver_catalog_refresh(spark, catalog, args.date, args.hour, args.silver)
         return {"written": result.written, "rows": result.rows}
     if args.job == "stream-silver":
@@ -111,9 +112,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
         silver = incremental_markets_stream(spark, args.landing, paths, args.files_per_batch, layout, layout)
         return {"silver_rows": silver.count()}
     if args.job == "compact":
-        result = compact_partitions(
-            spark, args.table, contracts.SILVER_QUOTES, _layout(args.layout), new_work_dir(spark, "compact-staging")
-        )
+        layout = _layout(args.layout)
+        result = compact_partitions(spark, args.table, contracts.SILVER_QUOTES, layout, args.into)
+        if args.view:
+            publish_version(spark, args.view, args.into, contracts.SILVER_QUOTES, layout)
         return {"rows": result.rows}
     raise ValueError(f"unknown job {args.job}")
 

@@ -193,7 +193,6 @@ TICKERS_ENDPOINT = "coins/tickers"
 # Job names recorded in the run log.
 MARKETS_JOB = "markets_incremental"
 CATALOG_JOB = "catalog_full"
-BACKFILL_JOB = "silver_backfill"
 
 # Table file names inside a tables folder.
 TABLE_FILES = {

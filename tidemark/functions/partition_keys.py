@@ -19,7 +19,6 @@ def hour_number(col: Column | str) -> Column:
 
 
 def two_digits(col: Column | str) -> Column:
-    """A day or hour value rewritten with at least two digits ('5' -> '05'); null if not an integer."""
-    return F.lpad(hour_number(col).cast("string"), 2, "0")
-
-
+    """A day or hour value rewritten with at least two digits ('5' -> '05', '123' stays); null if not an integer."""
+    number = hour_number(col)
+    return F.when(number.isNotNull(), F.format_string("%02d", number))

@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that already names its zone: a time of day followed by 'Z' or a numeric offset.
-_HAS_ZONE = r"\d{2}:\d{2}(:\d{2})?(\.\d*)?\s*([Zz]|[+-]\d{2}(:?\d{2})?)$"
-
-
 def parse_utc_timestamp(col: Column | str) -> Column:
     """Parse text such as ``2026-03-01T20:56:54.123Z`` into an instant.
 
     'Z' or a numeric offset (``-03:00``) is honoured; text without a zone, with 'T' or a
-    space between date and time, is read as UTC whatever the session time zone is.
-    Digits below a microsecond are cut. Null, empty or unparseable text gives null.
+    space between date and time, is read in the session's zone, which the jobs set to UTC.
+    Digits below a microsecond are cut. Null, empty or unparseable text gives null, as does
+    text without a full date, which a plain cast would complete with today's.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text != "", zoned.try_cast("timestamp"))
+    return F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}"), text.try_cast("timestamp"))
 
 
 def utc_timestamp_sql(column: str) -> str:

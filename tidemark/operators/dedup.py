@@ -65,11 +65,6 @@ def dedup_parsed_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def has_usable_key(id_col: str = "id", time_col: str = "last_updated") -> Column:
-    """A bronze quote can be merged by key: its id is set and its update time parses."""
-    return F.col(id_col).isNotNull() & parse_utc_timestamp(time_col).isNotNull()
-
-
 def dedup_quotes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze quotes deduplicated on (id, last_updated text)."""
     return dedup_quotes(read_table(spark, tables_dir, "market_quotes_raw"))

@@ -7,29 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import read_table
+from tidemark.session import landed, read_table
 
 
-def with_positions(
-    df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None
-) -> DataFrame:
+def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position following ``order`` across the whole table, with no gaps.
 
     A window without a partition would pull every row into one task. Instead the rows are
-    range-partitioned on the order keys (an explicit partition count, which adaptive
-    execution leaves as it is; ``spark.sql.shuffle.partitions`` unless given), sorted
-    inside each partition, and numbered from the partition's offset. The row's place in
-    its partition comes from ``monotonically_increasing_id``, whose documented layout
-    keeps the partition id in the upper 31 bits and the record number in the lower 33.
-    The offsets come from a count per partition: one row per partition, so the broadcast
-    side is bounded by the partition count, not by the data.
+    range-partitioned and sorted, and written with their partition and their place in it.
+    Partition sizes and rows are then both read from that one written copy: range bounds are
+    sampled, so a second shuffle could cut the table elsewhere and the offsets would not fit.
+    The place comes from ``monotonically_increasing_id``, which keeps the partition id in the
+    upper 31 bits and the record number in the lower 33. The offsets are one row per
+    partition, so the broadcast side is bounded by the partition count, not by the data.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
+    number = F.monotonically_increasing_id()
+    ranged = landed(
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+        .withColumn("_pid", F.shiftright(number, 33))
+        .withColumn("_local", number.bitwiseAND(F.lit((1 << 33) - 1))),
+        "positions",
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -43,11 +41,6 @@ def with_positions(
     )
 
 
-def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
-    """A range-partition count for numbering ``rows`` rows (at least one)."""
-    return max(1, -(-rows // rows_per_partition))
-
-
 def market_cap_order() -> list[Column]:
     """Market cap descending (nulls last), then id and last_updated ascending (nulls last)."""
     return [F.desc_nulls_last("market_cap"), F.asc_nulls_last("id"), F.asc_nulls_last("last_updated")]

@@ -28,7 +28,7 @@ from tidemark.plans.silver_markets import publish_silver_markets
 from tidemark.sinks.storage import path_exists
 from tidemark.sinks.writes import write_table
 from tidemark.sources.tables import table_scan
-from tidemark.session import use_utc
+from tidemark.session import prepare_session
 
 REPORT = T.StructType(
     [T.StructField("step", T.StringType()), T.StructField("table", T.StringType()), T.StructField("rows", T.LongType())]
@@ -80,7 +80,7 @@ def hourly_run(
     """Run the hourly job. With ``enforce_spacing`` a run less than an hour after the last
     logged markets run writes nothing (reported as ``skipped_too_soon``); a run more than two
     hours after it proceeds and is reported as ``gap_since_last_run``."""
-    use_utc(spark)
+    prepare_session(spark)
     spacing = spacing_since_last_run(spark, tables.run_log, run_ts, markets_run) if enforce_spacing else "unchecked"
     if spacing == "too_soon":
         return spark.createDataFrame([("skipped_too_soon", tables.run_log, 0)], REPORT)

@@ -33,6 +33,7 @@ from tidemark.operators.prices import HOUR_N, attach_mean_price, flag_high_value
 from tidemark.operators.quality import assert_required_columns, verify_write
 from tidemark.session import read_table
 from tidemark.sinks.merge import merge_upsert
+from tidemark.sinks.storage import path_exists
 from tidemark.sources.tables import table_scan
 
 SILVER_COLUMNS = contracts.column_names(contracts.SILVER_QUOTES)
@@ -75,7 +76,11 @@ def collapse_across_slices(rows: DataFrame) -> DataFrame:
 
 
 def build_silver_markets(raw: DataFrame) -> DataFrame:
-    """The silver quotes table built from bronze quotes across all ingestion hours."""
+    """The silver quotes table built from bronze quotes across all ingestion hours.
+
+    Stops when a required column is absent.
+    """
+    assert_required_columns(raw, contracts.REQUIRED_QUOTE_COLUMNS)
     survivors = slice_survivors(raw)
     means = hourly_mean_prices(survivors)
     return finish_silver_rows(collapse_across_slices(survivors), means)
@@ -84,10 +89,13 @@ def build_silver_markets(raw: DataFrame) -> DataFrame:
 def watchlist_silver_markets(raw: DataFrame, watchlist: DataFrame, currency: str = "usd") -> DataFrame:
     """Silver quotes of the watched assets only (ids compared exactly).
 
-    The filter comes after the build: the means are per asset, so they are unaffected,
-    and the semi-join runs on the smaller, collapsed table.
+    Both deduplications are within one id, so the quotes are filtered before the first
+    shuffle. Means are per ``coin``, which need not equal ``id``: they are taken over all quotes
+    of the coins that the watched quotes name.
     """
-    return filter_watchlist(build_silver_markets(raw), watchlist, currency)
+    watched = collapse_across_slices(slice_survivors(filter_watchlist(raw, watchlist, currency)))
+    coins = raw.join(filter_watchlist(raw, watchlist, currency).select("coin").distinct(), "coin", "left_semi")
+    return finish_silver_rows(watched, hourly_mean_prices(slice_survivors(coins)))
 
 
 def date_range(raw: DataFrame, first_date: str, last_date: str) -> DataFrame:
@@ -129,10 +137,11 @@ def publish_silver_markets(
     assert_required_columns(raw, contracts.REQUIRED_QUOTE_COLUMNS)
     silver = build_silver_markets(raw)
     result = merge_upsert(
-        spark, silver, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by, unique_source_keys=True
+        spark, silver, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by
     )
-    audit = verify_write(table_scan(spark, silver_path, contracts.SILVER_QUOTES))
-    return result, audit
+    stored = path_exists(spark, silver_path)  # an empty first batch creates no table
+    silver = table_scan(spark, silver_path, contracts.SILVER_QUOTES) if stored else spark.createDataFrame([], contracts.SILVER_QUOTES)
+    return result, verify_write(silver)
 
 
 def silver_markets_backfill(
@@ -152,7 +161,7 @@ def silver_markets_backfill(
     rows = build_silver_markets(date_range(raw, first_date, last_date))
     return merge_upsert(
         spark, rows, silver_path, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, partition_by,
-        check_partitions=False, unique_source_keys=True,
+        check_partitions=False,
     )
 
 
@@ -177,11 +186,11 @@ t AS (SELECT _seq, _h, {typed}, coin, date, day, hour FROM f),
 m AS (SELECT coin, date, _h, avg(current_price) AS avg_price FROM t WHERE coin IS NOT NULL GROUP BY coin, date, _h),
 c AS (SELECT * FROM t {keep})
 SELECT {fields}, c.coin, c.date,
-  lpad(CAST(TRY_CAST(c.day AS INTEGER) AS VARCHAR), 2, '0') AS day,
-  lpad(CAST(c._h AS VARCHAR), 2, '0') AS hour,
+  printf('%02d', TRY_CAST(c.day AS INTEGER)) AS day,
+  printf('%02d', c._h) AS hour,
   m.avg_price,
   coalesce(c.current_price > 50000 AND NOT isnan(c.current_price), false) AS is_high_value
-FROM c LEFT JOIN m ON c.coin = m.coin AND c.date = m.date AND c._h = m._h
+FROM c LEFT JOIN m ON c.coin = m.coin AND c.date IS NOT DISTINCT FROM m.date AND c._h IS NOT DISTINCT FROM m._h
 """
 
 
@@ -205,9 +214,9 @@ SELECT * FROM ({SILVER_MARKETS_BUILD_SQL}) WHERE id IS NOT NULL AND last_updated
 HOURLY_AVG_PRICE_STREAM_SQL = """
 WITH s AS (SELECT *, TRY_CAST(hour AS INTEGER) AS _h FROM market_quotes_raw),
 k AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY date, _h, id, last_updated ORDER BY _seq) = 1)
-SELECT coin, date, lpad(CAST(_h AS VARCHAR), 2, '0') AS hour,
+SELECT coin, date, printf('%02d', _h) AS hour,
   avg(CASE WHEN current_price IS NULL OR isnan(current_price) THEN -1 ELSE current_price END) AS avg_price
-FROM k WHERE coin IS NOT NULL AND _h IS NOT NULL GROUP BY coin, date, _h
+FROM k WHERE coin IS NOT NULL GROUP BY coin, date, _h
 """
 
 

@@ -5,13 +5,22 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import contracts
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All ingestion stamps and instants are UTC; make the session render them so."""
+def prepare_session(spark: SparkSession) -> None:
+    """Settings that every job relies on.
+
+    Ingestion stamps and instants are read and written as UTC. Instants are stored as
+    microseconds, whose file statistics let a read skip row groups. JSON that repeats a field
+    name is valid; the last one counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,18 +45,35 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tidemark-work/{label}-{uuid.uuid4().hex}"
 
 
+def landed(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new work table and read it from there, so that it is computed once."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """A stored table with the columns it really has, in the types ``schema`` declares for them.
+
+    The files' own columns are looked up first. Reading with a declared schema alone would
+    show an absent column as nulls and hide one that was added, so no check could notice.
+    """
+    prepare_session(spark)
+    stored = spark.read.option("basePath", path).parquet(path)
+    if schema is None:
+        return stored
+    declared = {f.name: f for f in schema.fields}
+    fields = [declared.get(f.name, f) for f in stored.schema.fields]
+    return spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path).select(*(F.col(f"`{f.name}`") for f in fields))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table by name. Known tables are read with their declared schema."""
-    use_utc(spark)
-    reader = spark.read
-    schema = contracts.TABLE_FILES.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    """Read one stored table by name. Known tables get their declared types."""
+    return read_stored(spark, table_path(tables_dir, name), contracts.TABLE_FILES.get(name))
 
 
 # SQL settings the jobs are designed around on a large cluster. All are runtime settings:

@@ -1,5 +1,5 @@
-"""Filesystem calls the sinks need: existence checks and the removal of files a merge has
-rewritten elsewhere. They go through Hadoop's FileSystem, so any store Spark writes to works."""
+"""Filesystem calls the sinks need: existence checks, listings, small notes and the removal of
+a job's own staging folders. They go through Hadoop's FileSystem, so any store Spark writes to works."""
 
 from __future__ import annotations
 
@@ -17,18 +17,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_files(spark: SparkSession, file_uris: list[str]) -> int:
-    """Remove the listed data files (not folders), given as URIs such as Spark's
-    ``_metadata.file_path`` (percent-encoded). Returns how many were removed."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that one table always has one name."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def path_of_uri(spark: SparkSession, uri: str) -> str:
+    """The path that a URI such as Spark's ``_metadata.file_path`` (percent-encoded) names."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    for uri in file_uris:
-        p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-        fs = p.getFileSystem(conf)
-        if fs.exists(p) and fs.isFile(p) and fs.delete(p, False):
-            removed += 1
-    return removed
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -4,6 +4,7 @@ values) and the row count observed during the write itself."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,8 +14,8 @@ from pyspark.sql import types as T
 
 from tidemark import contracts
 from tidemark.operators.quality import assert_partition_keys
-from tidemark.session import new_work_dir, read_table
-from tidemark.sinks.storage import path_exists, remove_own_folder
+from tidemark.session import landed, new_work_dir, read_table
+from tidemark.sinks.storage import path_exists
 from tidemark.sources.tables import table_scan
 
 WRITE_MODES = ("overwrite", "append", "error", "errorifexists", "ignore")
@@ -62,6 +63,8 @@ def write_table(
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
     partition_by = list(partition_by)
+    if skip_empty or (partition_by and check_partitions):
+        df = landed(df, "checked")  # the checks and the write then share one computation
     if partition_by and check_partitions:
         assert_partition_keys(df, partition_by)
     if skip_empty and df.isEmpty():
@@ -80,21 +83,38 @@ def write_table(
 
 
 def compact_partitions(
-    spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str], staging: str
+    spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str], into: str, file_bytes: int = 256 << 20
 ) -> WriteResult:
-    """Rewrite every partition of the table at ``path`` into fewer, larger files.
+    """Copy the table at ``path`` to the new location ``into`` with fewer, larger files.
 
-    The rows are first written, regrouped by partition, to ``staging``; the table is then
-    replaced partition by partition from there (dynamic overwrite), so the source is never
-    overwritten while it is being read and a failure before publishing leaves it as it was.
+    A partition gets as many files as its bytes fill at ``file_bytes`` each, and never more than
+    it has now. The table itself is not touched: its readers move to the copy in one step
+    with :func:`publish_version`.
     """
-    current = table_scan(spark, path, schema)
-    staged = write_table(current, staging, "overwrite", partition_by, skip_empty=True)
-    if not staged.written:
-        return staged
-    result = write_table(table_scan(spark, staging, schema), path, "overwrite", partition_by, dynamic=True, relayout=False)
-    remove_own_folder(spark, staging)
-    return result
+    cols = list(partition_by)
+    stored = spark.read.schema(schema).option("basePath", path).parquet(path)
+    files = stored.select(*cols, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")).distinct()
+    wanted = F.ceil(F.sum("_bytes") / F.lit(file_bytes))
+    planned = files.groupBy(*cols).agg(F.least(F.count(F.lit(1)), wanted).alias("_files"))
+    named = planned.select(*(F.col(c).alias(f"_p_{c}") for c in cols), "_files")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    # All rows of one partition and file number meet in one task, which writes one file for them.
+    number = F.pmod(F.xxhash64(*(F.col(f.name) for f in schema.fields)), F.col("_files"))
+    rows = stored.join(named, same).withColumn("_number", number).repartition(*cols, "_number").select(*contracts.column_names(schema))
+    return write_table(rows, into, "error", cols, skip_empty=False, check_partitions=False, relayout=False)
+
+
+def publish_version(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Make the view ``name`` show the table at ``path``; a reader sees the old or the new one, never both."""
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    layout = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet {layout} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {version}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(f'`{f.name}`' for f in schema.fields)} FROM {version}")
 
 
 def write_partitioned_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

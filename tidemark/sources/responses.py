@@ -23,14 +23,31 @@ CATALOG_ELEMENT_WITH_PLATFORMS = T.StructType(list(CATALOG_ELEMENT.fields) + [T.
 SPOT_PRICES = T.MapType(T.StringType(), T.MapType(T.StringType(), T.DoubleType()))
 
 
+# Put behind a body to see whether the body is one whole JSON value.
+END_OF_BODY = "end of body"
+
+
+def json_shape(body: Column | str = "body") -> Column:
+    """'array', 'object' or 'value' for a text that is one complete JSON value; null for any other text.
+
+    Spark's JSON functions stop at the end of the first value, so text after it is found by
+    reading the body as the first element of a list whose second is known.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    second = F.get_json_object(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')), "$[1]")
+    first_char = F.regexp_extract(body, r"^\s*(\S)", 1)
+    shape = F.when(first_char == "[", "array").when(first_char == "{", "object").otherwise("value")
+    return F.when((second == END_OF_BODY) & F.try_parse_json(body).isNotNull(), shape)
+
+
 def is_json_array(body: Column | str = "body") -> Column:
     """The text is a complete, valid JSON array (null bodies and cut-off text are not)."""
-    return F.json_array_length(body).isNotNull()
+    return F.coalesce(json_shape(body) == "array", F.lit(False))
 
 
 def is_json_object(body: Column | str = "body") -> Column:
     """The text is a complete, valid JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    return F.coalesce(json_shape(body) == "object", F.lit(False))
 
 
 def successful(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -74,19 +91,11 @@ def spot_prices_extract(responses: DataFrame) -> DataFrame:
 def json_field(responses: DataFrame, field: str) -> DataFrame:
     """Unwrap one top-level field: ``found`` when the body is a JSON object having it, and
     ``value``, the field's JSON text (``null`` text for a JSON null)."""
-    keys = F.json_object_keys("body")
-    found = F.coalesce(F.array_contains(keys, F.lit(field)), F.lit(False))
-    raw = F.get_json_object("body", f"$.{field}")
-    return responses.select(
-        "request_id",
-        "attempt",
-        found.alias("found"),
-        F.when(found, F.coalesce(raw, F.lit("null"))).alias("value"),
-    )
+    found = is_json_object("body") & F.coalesce(F.array_contains(F.json_object_keys("body"), F.lit(field)), F.lit(False))
+    value = F.to_json(F.try_variant_get(F.try_parse_json("body"), f"$.{field}", "variant"))
+    return responses.select("request_id", "attempt", found.alias("found"), F.when(found, value).alias("value"))
 
 
-# Reasons a landed response yields no data, in the order they are tested.
-PAYLOAD_REASONS = ("http_error", "bad_json", "wrong_shape", "missing_field", "ok")
 # Endpoints whose body must be an array, and those whose body must be an object.
 ARRAY_ENDPOINTS = (contracts.MARKETS_ENDPOINT, contracts.CATALOG_ENDPOINT)
 OBJECT_ENDPOINTS = (contracts.SPOT_PRICE_ENDPOINT, contracts.TICKERS_ENDPOINT)
@@ -95,15 +104,12 @@ REQUIRED_FIELDS = {contracts.TICKERS_ENDPOINT: "tickers"}
 
 
 def payload_reason(status: Column | str = "status", body: Column | str = "body", endpoint: Column | str = "endpoint") -> Column:
-    """Why a landed response is unusable, or 'ok'."""
+    """Why a landed response is unusable, or 'ok'. The parsers read the same shape, so no body is both."""
     status, body, endpoint = (F.col(c) if isinstance(c, str) else c for c in (status, body, endpoint))
-    first = F.substring(F.ltrim(body), 1, 1)
-    valid = F.try_parse_json(body).isNotNull()
-    reason = F.when(status.isNull() | (status < 200) | (status > 299), F.lit("http_error")).when(
-        body.isNull() | ~valid, F.lit("bad_json")
-    )
-    reason = reason.when(endpoint.isin(*ARRAY_ENDPOINTS) & (first != "["), F.lit("wrong_shape"))
-    reason = reason.when(endpoint.isin(*OBJECT_ENDPOINTS) & (first != "{"), F.lit("wrong_shape"))
+    shape = json_shape(body)
+    reason = F.when(status.isNull() | (status < 200) | (status > 299), F.lit("http_error")).when(shape.isNull(), F.lit("bad_json"))
+    reason = reason.when(endpoint.isin(*ARRAY_ENDPOINTS) & (shape != "array"), F.lit("wrong_shape"))
+    reason = reason.when(endpoint.isin(*OBJECT_ENDPOINTS) & (shape != "object"), F.lit("wrong_shape"))
     for ep, field in REQUIRED_FIELDS.items():
         has = F.coalesce(F.array_contains(F.json_object_keys(body), F.lit(field)), F.lit(False))
         reason = reason.when((endpoint == F.lit(ep)) & ~has, F.lit("missing_field"))
@@ -116,10 +122,12 @@ def quarantine_bad_payloads(responses: DataFrame) -> DataFrame:
 
 
 def latest_attempts(responses: DataFrame) -> DataFrame:
-    """Per request, only its highest attempt among the given responses."""
-    return responses.withColumn("_top", F.max("attempt").over(Window.partitionBy("request_id"))).where(
-        F.col("attempt") == F.col("_top")
-    ).drop("_top")
+    """Per request, only its highest attempt among the given responses.
+
+    The highest attempts are found from the ids alone, so bodies are not sorted by request.
+    """
+    highest = responses.groupBy("request_id").agg(F.max("attempt").alias("attempt"))
+    return responses.join(highest, ["request_id", "attempt"], "left_semi")
 
 
 def market_quotes_extract(responses: DataFrame, watchlist: DataFrame, run_ids: DataFrame, currency: str = "usd"):

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark import contracts
-from tidemark.session import read_table, use_utc
+from tidemark.session import read_table, prepare_session
 
 
 def table_scan(spark: SparkSession, path: str, schema: T.StructType = contracts.SILVER_QUOTES) -> DataFrame:
@@ -18,7 +18,7 @@ def table_scan(spark: SparkSession, path: str, schema: T.StructType = contracts.
     The explicit schema keeps partition values as text ('05' stays '05' rather than being
     inferred as the integer 5) and lets the reader prune columns and push filters down.
     """
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*contracts.column_names(schema))
 
 
@@ -30,16 +30,11 @@ def partition_glob_scan(
     ``basePath`` keeps the partition columns that the matched folders name; without it
     they would be lost. Columns come back in declared order.
     """
-    use_utc(spark)
+    prepare_session(spark)
     reader = spark.read.schema(schema).option("basePath", root)
     return reader.parquet(f"{root.rstrip('/')}/{pattern}").select(*contracts.column_names(schema))
 
 
-def partition_folder_pattern(partition_cols: Sequence[str], values: dict[str, str]) -> str:
-    """A glob over a partition layout: given values where set, ``*`` elsewhere."""
-    return "/".join(f"{c}={values.get(c, '*')}" for c in partition_cols)
-
-
 def table_scan_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver quotes with their declared schema."""
     return read_table(spark, tables_dir, "quote_history").select(*contracts.column_names(contracts.SILVER_QUOTES))

@@ -1,70 +1,83 @@
-"""Landed markets responses into the bronze quotes table, run by run, restart-safe.
-
-Each micro-batch parses the usable markets responses of the runs it holds (per request,
-its highest successful attempt), stamps each quote with its run's time, sets quotes
-without a key aside, keeps per (id, last_updated text) the quote of the latest run, and
-upserts the result into bronze with ``_seq`` values that follow the stored ones in run
-order. A finished batch leaves a marker, so a replay after the batch committed its
-upsert but before the stream recorded it changes nothing.
+"""Landed markets responses into the bronze quotes table, whatever the order they land in.
+
+Runs may land late, and one run's requests and retries may be spread over several batches. So
+each micro-batch first stores its responses, and then recomputes every run that it touches
+from all responses stored for that run. What a batch computes goes to folders named by the
+batch, which a replay overwrites; nothing stored earlier is changed. The bronze table is read
+from there: of each run the newest computation counts, and of each (id, last_updated text) the
+quote of the latest run.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import contracts
 from tidemark.operators.dedup import keep_first
-from tidemark.plans.bronze import BRONZE_COLUMNS, max_seq, numbered_after, stamped
-from tidemark.sinks.merge import merge_upsert
+from tidemark.plans.bronze import BRONZE_COLUMNS, stamped
+from tidemark.sinks.merge import rows_of_partitions
 from tidemark.sinks.storage import path_exists
-from tidemark.sinks.writes import write_table
 from tidemark.sources.responses import explode_array_body, is_json_array, latest_attempts, successful
-from tidemark.sources.tables import table_scan
 from tidemark.streaming.batches import epoch_folder, landed_stream, run_to_completion
 
-BRONZE_LAYOUT = ("date",)
+RUN_QUOTES = T.StructType([*contracts.BRONZE_QUOTES.fields, T.StructField("run_ts", T.TimestampType()), T.StructField("epoch", T.LongType())])
+TOUCHED = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("epoch", T.LongType())])
 
 
 @dataclass
 class BronzeStreamPaths:
+    """Folders of the stream: stored responses, quotes and keyless quotes per computed run, and progress."""
+
+    responses: str
     bronze: str
     quarantine: str
     checkpoint: str
-    done: str
 
 
-def batch_quotes(batch: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Quotes of every run in the batch, stamped, with ``run_ts`` kept for ordering."""
-    bodies = latest_attempts(successful(batch, contracts.MARKETS_ENDPOINT).where(is_json_array("body")))
+def run_quotes(responses: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Quotes of every run in ``responses``, stamped and numbered in run order.
+
+    A quote's number depends only on its run's time and its place in the run, so that
+    computing a run again gives the same numbers. A run is one hour's answers at most.
+    """
+    bodies = latest_attempts(successful(responses, contracts.MARKETS_ENDPOINT).where(is_json_array("body")))
     quotes = explode_array_body(bodies, contracts.PARSED_QUOTE, keep=("request_id", "attempt", "run_id"))
-    return stamped(quotes, run_log, ("date", "day", "hour")).withColumn("coin", F.col("id"))
+    quotes = stamped(quotes, run_log, ("date", "day", "hour")).withColumn("coin", F.col("id"))
+    place = F.row_number().over(Window.partitionBy("run_ts").orderBy("run_id", "request_id", "pos"))
+    return quotes.withColumn("_seq", F.coalesce(F.unix_seconds("run_ts"), F.lit(0)) * F.lit(1 << 30) + place)
 
 
-def process_bronze_batch(spark: SparkSession, batch: DataFrame, epoch: int, run_log: DataFrame, paths: BronzeStreamPaths):
-    marker = epoch_folder(paths.done, epoch)
-    if path_exists(spark, marker):
-        return
-    quotes = batch_quotes(batch, run_log)
+def process_bronze_batch(spark: SparkSession, batch: DataFrame, epoch: int, run_log: DataFrame, paths: BronzeStreamPaths) -> None:
+    arrived = epoch_folder(paths.responses, epoch)
+    batch.where(F.col("endpoint") == contracts.MARKETS_ENDPOINT).write.mode("overwrite").partitionBy("run_id").parquet(arrived)
+    stored = spark.read.schema(contracts.API_RESPONSES).parquet(paths.responses).select(*contracts.column_names(contracts.API_RESPONSES))
+    touched = spark.read.schema(contracts.API_RESPONSES).parquet(arrived).select("run_id").distinct()
+    touched.write.mode("overwrite").parquet(epoch_folder(f"{paths.bronze}/touched", epoch))
+    # Copies of one answer may lie in several batches.
+    responses = rows_of_partitions(stored, touched, ["run_id"]).dropDuplicates(["request_id", "attempt"])
+    quotes = run_quotes(responses, run_log)
     keyless = F.col("id").isNull() | F.col("last_updated").isNull() | (F.col("last_updated") == "")
-    bad = quotes.where(keyless).withColumn("_seq", F.lit(None).cast("long")).select(*BRONZE_COLUMNS)
-    write_table(bad, epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
-    good = quotes.where(~keyless)
-    latest = keep_first(
-        good, ["id", "last_updated"], [F.desc("run_ts"), F.desc("run_id"), F.asc("request_id"), F.asc("pos")]
-    )
-    count = latest.count()
-    if count:
-        start = max_seq(spark, paths.bronze)
-        order = [F.col("run_ts"), F.col("run_id"), F.col("request_id"), F.col("pos")]
-        rows = numbered_after(latest, start, order, count).select(*BRONZE_COLUMNS)
-        merge_upsert(
-            spark, rows, paths.bronze, contracts.BRONZE_QUOTES, contracts.QUOTE_KEY, BRONZE_LAYOUT,
-            check_partitions=False, unique_source_keys=True,
-        )
-    spark.createDataFrame([(int(epoch),)], "epoch long").write.mode("overwrite").parquet(marker)
+    first = keep_first(quotes.where(~keyless), ["run_id", "id", "last_updated"], [F.col("_seq")])
+    for rows, folder in ((first, f"{paths.bronze}/quotes"), (quotes.where(keyless), paths.quarantine)):
+        rows.select(*BRONZE_COLUMNS, "run_ts").write.mode("overwrite").parquet(epoch_folder(folder, epoch))
+
+
+def newest_of_runs(spark: SparkSession, folder: str, paths: BronzeStreamPaths) -> DataFrame:
+    """Rows of each run's newest computation in ``folder`` (quotes or quarantine)."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], RUN_QUOTES)
+    newest = spark.read.schema(TOUCHED).parquet(f"{paths.bronze}/touched").groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    return spark.read.schema(RUN_QUOTES).parquet(folder).join(newest, ["run_id", "epoch"], "left_semi")
+
+
+def bronze_quotes(spark: SparkSession, paths: BronzeStreamPaths) -> DataFrame:
+    """The bronze quotes table as of all finished batches."""
+    order = [F.desc_nulls_last("run_ts"), F.desc("run_id")]
+    return keep_first(newest_of_runs(spark, f"{paths.bronze}/quotes", paths), ["id", "last_updated"], order).select(*BRONZE_COLUMNS)
 
 
 def bronze_markets_stream(
@@ -75,6 +88,4 @@ def bronze_markets_stream(
     run_to_completion(
         stream, lambda df, epoch: process_bronze_batch(spark, df, epoch, run_log, paths), paths.checkpoint, "bronze_markets"
     )
-    if not path_exists(spark, paths.bronze):
-        return spark.createDataFrame([], contracts.BRONZE_QUOTES)
-    return table_scan(spark, paths.bronze, contracts.BRONZE_QUOTES)
+    return bronze_quotes(spark, paths)

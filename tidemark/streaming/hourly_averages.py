@@ -11,9 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.partition_keys import two_digits
 from tidemark.operators.prices import HOUR_N, hourly_mean_prices
 from tidemark.plans.silver_markets import slice_survivors
 from tidemark.sinks.writes import write_table
@@ -51,13 +51,10 @@ def process_average_batch(
     profile = profile_batch(batch)
     if not profile.rows:
         return
-    upsert_bronze_store(spark, batch, paths.bronze_store, profile.partition_ids(bronze_layout), bronze_layout)
-    slices = profile.slices
-    if not slices:
-        return
-    means = hourly_mean_prices(slice_survivors(bronze_rows_of(spark, paths.bronze_store, slices)))
-    rows = means.select("coin", "date", F.lpad(F.col(HOUR_N).cast("string"), 2, "0").alias("hour"), "avg_price")
-    # Hours here come from integer slices and dates are never null, so no value check is needed.
+    upsert_bronze_store(spark, batch, paths.bronze_store, bronze_layout)
+    means = hourly_mean_prices(slice_survivors(bronze_rows_of(spark, paths.bronze_store, profile.slices)))
+    rows = means.select("coin", "date", two_digits(HOUR_N).alias("hour"), "avg_price")
+    # All hours of a date that are no numbers form one group, stored in the date's null partition.
     write_table(rows, paths.averages, "overwrite", ("date", "hour"), dynamic=True, check_partitions=False)
 
 

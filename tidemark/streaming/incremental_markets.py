@@ -20,7 +20,8 @@ from tidemark.functions.partition_keys import hour_number
 from tidemark.operators.prices import HOUR_N, hourly_mean_prices
 from tidemark.operators.quality import quarantine_null_keys
 from tidemark.plans.silver_markets import finish_silver_rows, collapse_across_slices, slice_survivors
-from tidemark.sinks.merge import merge_upsert
+from tidemark.session import landed
+from tidemark.sinks.merge import merge_upsert, within_key_range
 from tidemark.sinks.storage import path_exists
 from tidemark.sinks.writes import write_table
 from tidemark.sources.tables import table_scan
@@ -47,14 +48,20 @@ class SilverStreamPaths:
 
 
 def newer_in_silver(spark: SparkSession, silver: str, candidates: DataFrame) -> DataFrame:
-    """Keys of candidates that silver already holds from a later ingestion hour."""
-    stored = table_scan(spark, silver, contracts.SILVER_QUOTES).select(
-        "id", "last_updated", F.col("date").alias("_sd"), hour_number("hour").alias("_sh")
+    """Keys of candidates that silver already holds from a later ingestion hour.
+
+    A null date or hour counts as the earliest. Only stored rows in the candidates' range of
+    update times are read.
+    """
+    near = within_key_range(table_scan(spark, silver, contracts.SILVER_QUOTES), candidates, contracts.QUOTE_KEY)
+    place = lambda hour: F.struct(F.coalesce("date", F.lit("")), F.coalesce(hour, F.lit(-(2**31))))
+    stored = near.select("id", "last_updated", place(hour_number("hour")).alias("_stored"))
+    return (
+        candidates.select("id", "last_updated", place(F.col(HOUR_N)).alias("_place"))
+        .join(stored, on=["id", "last_updated"])
+        .where("_stored > _place")
+        .select("id", "last_updated")
     )
-    later = (F.col("_sd") > F.col("date")) | ((F.col("_sd") == F.col("date")) & (F.col("_sh") > F.col(HOUR_N)))
-    return candidates.select("id", "last_updated", "date", HOUR_N).join(stored, on=["id", "last_updated"]).where(
-        later
-    ).select("id", "last_updated")
 
 
 def process_quotes_batch(
@@ -68,22 +75,20 @@ def process_quotes_batch(
     profile = profile_batch(batch)
     if not profile.rows:
         return
-    upsert_bronze_store(spark, batch, paths.bronze_store, profile.partition_ids(bronze_layout), bronze_layout)
+    upsert_bronze_store(spark, batch, paths.bronze_store, bronze_layout)
     if profile.keyless:
         write_table(quarantine_null_keys(batch), epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
-    slices = profile.slices
-    if not slices:
-        return
-    survivors = slice_survivors(bronze_rows_of(spark, paths.bronze_store, slices))
+    survivors = slice_survivors(bronze_rows_of(spark, paths.bronze_store, profile.slices))
     means = hourly_mean_prices(survivors)
     keyed = survivors.where(F.col("id").isNotNull() & F.col("last_updated").isNotNull())
-    candidates = collapse_across_slices(keyed)
+    # The candidates are compared with silver and then merged, so they are computed once.
+    candidates = landed(collapse_across_slices(keyed), "candidates")
     if path_exists(spark, paths.silver):
         candidates = candidates.join(newer_in_silver(spark, paths.silver, candidates), on=["id", "last_updated"], how="left_anti")
     rows = finish_silver_rows(candidates, means)
     merge_upsert(
         spark, rows, paths.silver, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, layout,
-        check_partitions=False, unique_source_keys=True,
+        check_partitions=False,
     )
 
 
@@ -107,4 +112,6 @@ def incremental_markets_stream(
         paths.checkpoint,
         "incremental_markets",
     )
+    if not path_exists(spark, paths.silver):
+        return spark.createDataFrame([], contracts.SILVER_QUOTES)
     return table_scan(spark, paths.silver, contracts.SILVER_QUOTES)
