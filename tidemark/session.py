@@ -63,12 +63,12 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None) ->
     show an absent column as nulls and hide one that was added, so no check could notice.
     """
     prepare_session(spark)
-    stored = spark.read.option("basePath", path).parquet(path)
+    stored = spark.read.parquet(path)
     if schema is None:
         return stored
     declared = {f.name: f for f in schema.fields}
     fields = [declared.get(f.name, f) for f in stored.schema.fields]
-    return spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path).select(*(F.col(f"`{f.name}`") for f in fields))
+    return spark.read.schema(T.StructType(fields)).parquet(path).select(*(F.col(f"`{f.name}`") for f in fields))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
