@@ -12,16 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import contracts
 from tidemark.operators.dedup import keep_first
-from tidemark.plans.bronze import BRONZE_COLUMNS, stamped
+from tidemark.plans.bronze import BRONZE_COLUMNS, has_no_key, run_quotes
 from tidemark.sinks.merge import rows_of_partitions
 from tidemark.sinks.storage import path_exists
-from tidemark.sources.responses import explode_array_body, is_json_array, latest_attempts, successful
 from tidemark.streaming.batches import epoch_folder, landed_stream, run_to_completion
 
 RUN_QUOTES = T.StructType([*contracts.BRONZE_QUOTES.fields, T.StructField("run_ts", T.TimestampType()), T.StructField("epoch", T.LongType())])
@@ -38,19 +37,6 @@ class BronzeStreamPaths:
     checkpoint: str
 
 
-def run_quotes(responses: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Quotes of every run in ``responses``, stamped and numbered in run order.
-
-    A quote's number depends only on its run's time and its place in the run, so that
-    computing a run again gives the same numbers. A run is one hour's answers at most.
-    """
-    bodies = latest_attempts(successful(responses, contracts.MARKETS_ENDPOINT).where(is_json_array("body")))
-    quotes = explode_array_body(bodies, contracts.PARSED_QUOTE, keep=("request_id", "attempt", "run_id"))
-    quotes = stamped(quotes, run_log, ("date", "day", "hour")).withColumn("coin", F.col("id"))
-    place = F.row_number().over(Window.partitionBy("run_ts").orderBy("run_id", "request_id", "pos"))
-    return quotes.withColumn("_seq", F.coalesce(F.unix_seconds("run_ts"), F.lit(0)) * F.lit(1 << 30) + place)
-
-
 def process_bronze_batch(spark: SparkSession, batch: DataFrame, epoch: int, run_log: DataFrame, paths: BronzeStreamPaths) -> None:
     arrived = epoch_folder(paths.responses, epoch)
     batch.where(F.col("endpoint") == contracts.MARKETS_ENDPOINT).write.mode("overwrite").partitionBy("run_id").parquet(arrived)
@@ -60,9 +46,8 @@ def process_bronze_batch(spark: SparkSession, batch: DataFrame, epoch: int, run_
     # Copies of one answer may lie in several batches.
     responses = rows_of_partitions(stored, touched, ["run_id"]).dropDuplicates(["request_id", "attempt"])
     quotes = run_quotes(responses, run_log)
-    keyless = F.col("id").isNull() | F.col("last_updated").isNull() | (F.col("last_updated") == "")
-    first = keep_first(quotes.where(~keyless), ["run_id", "id", "last_updated"], [F.col("_seq")])
-    for rows, folder in ((first, f"{paths.bronze}/quotes"), (quotes.where(keyless), paths.quarantine)):
+    first = keep_first(quotes.where(~has_no_key()), ["run_id", "id", "last_updated"], [F.col("_seq")])
+    for rows, folder in ((first, f"{paths.bronze}/quotes"), (quotes.where(has_no_key()), paths.quarantine)):
         rows.select(*BRONZE_COLUMNS, "run_ts").write.mode("overwrite").parquet(epoch_folder(folder, epoch))
 
 
