@@ -15,6 +15,7 @@ from tidemark.plans.silver_markets import build_silver_markets, enrich_hourly_qu
 from tidemark.sources.responses import json_records_scan
 from tidemark.sources.tables import table_scan
 from tidemark.streaming.bronze_markets import BronzeStreamPaths, bronze_markets_stream, newest_of_runs
+from tidemark.streaming.current_quotes import CurrentQuotePaths, current_quotes_stream
 from tidemark.streaming.hourly_averages import AverageStreamPaths, hourly_avg_price_stream
 from tidemark.streaming.incremental_markets import SilverStreamPaths, incremental_markets_stream, process_quotes_batch
 from tidemark.streaming.landed_responses import ResponseStreamPaths, landed_responses_stream
@@ -94,6 +95,19 @@ def test_replaying_a_batch_changes_nothing(spark, work_dir):
     assert table_scan(spark, paths.bronze_store, contracts.BRONZE_QUOTES).count() == len({r["_seq"] for r in rows})
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_current_quotes_do_not_depend_on_arrival_or_restarts(spark, work_dir, seed):
+    rows, landing = _bronze_rows(), f"{work_dir}/landing"
+    paths = CurrentQuotePaths(f"{work_dir}/newest", f"{work_dir}/quarantine", f"{work_dir}/ck")
+    for chunk in _chunks(rows, 3, seed):
+        _land(spark, chunk, landing, contracts.BRONZE_QUOTES)
+        got = current_quotes_stream(spark, landing, paths, files_per_batch=1)
+    keyed = enrich_hourly_quotes(frame(spark, contracts.BRONZE_QUOTES, rows)).where("id is not null and last_updated is not null")
+    latest = {r["id"]: r["t"] for r in keyed.groupBy("id").agg(F.max("last_updated").alias("t")).collect()}
+    assert {r["id"]: r["last_updated"] for r in got.collect()} == latest
+    assert spark.read.parquet(paths.quarantine).where("reason is null").count() == 0
+
+
 def test_hourly_average_stream_keeps_late_rows(spark, work_dir):
     rows = _bronze_rows()
     landing = f"{work_dir}/landing"
