@@ -92,7 +92,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
     if args.job == "backfill":
         bronze = read_stored(spark, args.bronze, contracts.BRONZE_QUOTES)
         result = silver_markets_backfill(spark, bronze, args.silver, args.first, args.last, _layout(args.layout))
-        return {"rows_written": result.rows_written, "partitions": result.partitions_rewritten}
+        return {"rows_written": result.rows_written, "partitions_emptied": result.partitions_emptied}
     if args.job == "bronze-markets":
         runs = spark.createDataFrame([(args.run_id,)], "run_id long")
         result = bronze_markets_load(spark, read(args.responses), read(args.run_log), runs, args.bronze, _layout(args.layout))

@@ -21,7 +21,7 @@ from tidemark.operators.prices import HOUR_N, hourly_mean_prices
 from tidemark.operators.quality import quarantine_null_keys
 from tidemark.plans.silver_markets import finish_silver_rows, collapse_across_slices, slice_survivors
 from tidemark.session import landed
-from tidemark.sinks.merge import merge_upsert, within_key_range
+from tidemark.sinks.merge import key_range, merge_upsert, within_key_range
 from tidemark.sinks.storage import path_exists
 from tidemark.sinks.writes import write_table
 from tidemark.sources.tables import table_scan
@@ -53,7 +53,8 @@ def newer_in_silver(spark: SparkSession, silver: str, candidates: DataFrame) ->
     A null date or hour counts as the earliest. Only stored rows in the candidates' range of
     update times are read.
     """
-    near = within_key_range(table_scan(spark, silver, contracts.SILVER_QUOTES), candidates, contracts.QUOTE_KEY)
+    ends = candidates.agg(*key_range(candidates.schema, contracts.QUOTE_KEY)).first()
+    near = within_key_range(table_scan(spark, silver, contracts.SILVER_QUOTES), ends, contracts.QUOTE_KEY)
     place = lambda hour: F.struct(F.coalesce("date", F.lit("")), F.coalesce(hour, F.lit(-(2**31))))
     stored = near.select("id", "last_updated", place(hour_number("hour")).alias("_stored"))
     return (
