@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import broadcast_if_small
 from tidemark.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_BROADCAST_SOURCES = 100_000
 
 
 def n_words(text: Column) -> Column:
@@ -94,8 +94,7 @@ def mixing_plan(docs: DataFrame, share: float, max_epochs: float, weights: tuple
     sizes = docs.select("doc_id", source_key(docs).alias("key"), n_words(docs["text"]).alias("size"), seeded_order(docs, seed).alias("draw")).checkpoint()
     sources = weights_in_turn(sizes.groupBy("key").agg(F.sum("size").alias("source_size")), weights)
     plan = plan_repeats(sizes, water_fill(sources, share, max_epochs)).checkpoint()
-    # One row per source; broadcast only where that is known to be small.
-    return sizes, F.broadcast(plan) if plan.count() <= MAX_BROADCAST_SOURCES else plan
+    return sizes, broadcast_if_small(plan)
 
 
 def times_taken() -> tuple[Column, Column]:
