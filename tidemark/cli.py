@@ -4,6 +4,7 @@ Every path is a table folder; ``spark.checkpoint.dir`` must name a shared folder
 
     python -m tidemark silver --bronze B --silver S
     python -m tidemark backfill --bronze B --silver S --first 2026-03-01 --last 2026-03-07
+    python -m tidemark fetch --watchlist W --base-url URL --responses R --run-id 42
     python -m tidemark bronze-markets --responses R --run-log L --bronze B --run-id 42
     python -m tidemark bronze-catalog --responses R --run-log L --catalog C --run-id 43
     python -m tidemark silver-catalog --catalog C --silver S --date 2026-03-05 --hour 07
@@ -17,12 +18,14 @@ import argparse
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import contracts
 from tidemark.plans.bronze import bronze_catalog_refresh, bronze_markets_load, silver_catalog_refresh
 from tidemark.plans.silver_markets import publish_silver_markets, silver_markets_backfill
 from tidemark.session import apply_cluster_conf, prepare_session, read_stored
 from tidemark.sinks.writes import compact_partitions, publish_version
+from tidemark.sources.rest import HttpTransport, land_responses, market_requests
 from tidemark.streaming.incremental_markets import SilverStreamPaths, incremental_markets_stream
 
 
@@ -66,6 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     sc.add_argument("--date", required=True)
     sc.add_argument("--hour", required=True)
 
+    f = sub.add_parser("fetch", help="request the watched assets' quotes and land every answer")
+    f.add_argument("--watchlist", required=True)
+    f.add_argument("--base-url", required=True)
+    f.add_argument("--responses", required=True)
+    f.add_argument("--run-id", type=int, required=True)
+
     st = sub.add_parser("stream-silver", help="stream newly landed bronze quotes into silver")
     st.add_argument("--landing", required=True)
     st.add_argument("--root", required=True, help="folder for the bronze store, silver, quarantine and checkpoint")
@@ -105,6 +114,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
         catalog = read_stored(spark, args.catalog, contracts.BRONZE_CATALOG)
         result = silver_catalog_refresh(spark, catalog, args.date, args.hour, args.silver)
         return {"written": result.written, "rows": result.rows}
+    if args.job == "fetch":
+        requests = market_requests(read(args.watchlist), args.run_id)
+        land_responses(requests, HttpTransport(args.base_url), args.responses)
+        return {"answers": read(args.responses).where(F.col("run_id") == args.run_id).count()}
     if args.job == "stream-silver":
         root = args.root.rstrip("/")
         paths = SilverStreamPaths(f"{root}/bronze", f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint")
