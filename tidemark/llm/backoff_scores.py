@@ -2,9 +2,12 @@
 
 The model is counted on the scored texts themselves. A word is expected after another as often as
 the pair occurs among all pairs that begin so; a pair seen less than ``min_pairs`` times backs off
-to the frequency of the word alone, times a penalty. The words' own frequencies fit into every
-task, since rare words share one entry. The pairs do not, so the table of their counts is
-partitioned by hash and joined to the pairs of each text, and the gains are summed per document.
+to the frequency of the word alone, times a penalty. The table of counts is partitioned by hash and
+joined to the word pairs of each text, and the gains are summed per document.
+
+Every word and every pair counts. The most frequent words, of which there is a bounded number, are
+known to every task by number; that keeps their pairs short and their frequencies out of the join.
+All other words, and the pairs that hold one, are known by their hash and joined like the rest.
 
 Defined results: a document without words has ``n_words`` 0 and a null score; rows that share a
 doc_id, null included, are scored as one document. Only doc_id and text are read.
@@ -20,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import read_table
@@ -28,6 +31,9 @@ from tidemark.session import read_table
 PENALTY = log(0.4)
 RARE = 0
 PAIR_BITS = 32
+# Keys of rare words and their pairs have this bit; pairs of numbered words are smaller.
+HASHED = 1 << 62
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -42,12 +48,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
 
-def frequent_words(docs: DataFrame, max_words: int) -> tuple[list[bytes], np.ndarray]:
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, n) for every word of the texts."""
+    return docs.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+
+
+def frequent_words(words: DataFrame, max_words: int) -> tuple[list[bytes], np.ndarray]:
     """At most ``max_words`` words, and how often each occurs.
 
     Words of equal frequency are in or out together. The first count is that of all other words.
     """
-    words = docs.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     levels = words.groupBy("n").count().orderBy(F.desc("n")).limit(max_words).toPandas()
     total = words.agg(F.sum("n")).first()[0] or 0
     least = levels.loc[levels["count"].cumsum() <= max_words, "n"].min()
@@ -56,19 +66,40 @@ def frequent_words(docs: DataFrame, max_words: int) -> tuple[list[bytes], np.nda
 
 
 def log_shares(counts: np.ndarray) -> np.ndarray:
-    return np.log(np.maximum(counts, 1) / max(counts.sum(), 1))
+    """Log frequencies of the numbered words; that of a rare word is joined later, so it is 0 here."""
+    shares = np.log(np.maximum(counts, 1) / max(counts.sum(), 1))
+    shares[RARE] = 0
+    return shares
+
+
+def hashed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(2) | np.uint64(HASHED)).view(np.int64)
+
 
+def numbers_of(words: list[bytes], number: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter((number.get(w, RARE) for w in words), np.int64, len(words))
 
-def _pairs_of(words: list[bytes], number: dict[bytes, int], shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The distinct pairs of frequent words, how often each occurs, and the score if all back off."""
-    ids = np.fromiter((number.get(w, RARE) for w in words), np.int64, len(words))
+
+def rare_keys(words: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number or hashed key of each word, the places of pairs with a rare word, and the keys of those pairs."""
+    keys, rare = ids.copy(), np.flatnonzero(ids == RARE)
+    keys[rare] = hashed(np.fromiter((xxhash.xxh64_intdigest(words[i], 42) for i in rare), np.uint64, len(rare)))
+    places = np.flatnonzero((ids[:-1] == RARE) | (ids[1:] == RARE))
+    first, second = keys[places].view(np.uint64), keys[places + 1].view(np.uint64)
+    return keys, places, hashed((first * SPREAD + second) * SPREAD)
+
+
+def _grams_of(words: list[bytes], number: dict[bytes, int], shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The distinct pairs and rare words, how often each occurs, and the score if all pairs back off."""
+    ids = numbers_of(words, number)
+    keys, _, rare_pairs = rare_keys(words, ids)
     frequent = (ids[:-1] != RARE) & (ids[1:] != RARE)
-    pairs, times = np.unique((ids[:-1] << PAIR_BITS | ids[1:])[frequent], return_counts=True)
-    return pairs, times, float(shares[ids].sum() + PENALTY * max(len(words) - 1, 0))
+    grams = np.concatenate([(ids[:-1] << PAIR_BITS | ids[1:])[frequent], rare_pairs, keys[ids == RARE]])
+    return *np.unique(grams, return_counts=True), float(shares[ids].sum() + PENALTY * max(len(words) - 1, 0))
 
 
 def explode_pairs(docs: DataFrame, words: list[bytes], counts: np.ndarray, rows_at_once: int = 100_000) -> DataFrame:
-    """(doc_id, pair, times, backed_off, n_words): the distinct pairs of frequent words of each text.
+    """(doc_id, pair, times, backed_off, n_words): the distinct pairs and rare words of each text.
 
     One more row for each text has its score if every pair backs off. Its pair is a negative
     number that no counted pair has, drawn by hash so that these rows spread evenly.
@@ -90,7 +121,7 @@ def explode_pairs(docs: DataFrame, words: list[bytes], counts: np.ndarray, rows_
 
             for row, text in enumerate(batch["text"]):
                 own = words_of(text.as_py())
-                found, often, score = _pairs_of(own, number, shares)
+                found, often, score = _grams_of(own, number, shares)
                 alone = -1 - (xxhash.xxh64_intdigest(str(batch["doc_id"][row])) >> 1)
                 owner.append(row)
                 pairs.append(np.append(found, alone))
@@ -108,14 +139,14 @@ def explode_pairs(docs: DataFrame, words: list[bytes], counts: np.ndarray, rows_
 
 
 def pair_gains(pairs: DataFrame, counts: np.ndarray, min_pairs: int) -> DataFrame:
-    """(pair, gain): how much likelier a counted pair makes its second word than backing off."""
+    """(pair, gain) for pairs of numbered words: how much likelier the pair makes its second word than backing off."""
     spark = pairs.sparkSession
     known = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(counts)), "share": log_shares(counts)}))
-    # One row per frequent word, so the size is bounded.
+    # One row per numbered word, so the size is bounded.
     first = F.broadcast(known.select(F.col("id").alias("first"), F.col("share").alias("first_share")))
     second = F.broadcast(known.select(F.col("id").alias("second"), F.col("share").alias("second_share")))
-    counted = pairs.where("pair >= 0").groupBy("pair").agg(F.sum("times").alias("n")).where(F.col("n") >= min_pairs)
-    gain = F.log(F.col("n") / F.lit(max(float(counts.sum()), 1.0))) - F.col("first_share") - F.col("second_share") - F.lit(PENALTY)
+    counted = pairs.where(F.col("pair").between(0, HASHED - 1)).groupBy("pair").agg(F.sum("times").alias("n")).where(F.col("n") >= min_pairs)
+    gain = log_share(counts) - F.col("first_share") - F.col("second_share") - F.lit(PENALTY)
     return (
         counted.withColumn("first", F.shiftright("pair", PAIR_BITS))
         .withColumn("second", F.col("pair").bitwiseAND(F.lit((1 << PAIR_BITS) - 1)))
@@ -125,11 +156,61 @@ def pair_gains(pairs: DataFrame, counts: np.ndarray, min_pairs: int) -> DataFram
     )
 
 
+def log_share(counts: np.ndarray) -> Column:
+    return F.log(F.col("n") / F.lit(max(float(counts.sum()), 1.0)))
+
+
+def rare_word_gains(word_counts: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(pair, gain) for every rare word: its own log frequency."""
+    # Numbered words are at least as frequent as the least frequent of them.
+    rare = word_counts.where(F.col("n") < F.lit(float(counts[1:].min(initial=np.inf))))
+    key = F.shiftrightunsigned(F.xxhash64("word"), 2).bitwiseOR(F.lit(HASHED))
+    return rare.select(key.alias("pair"), log_share(counts).alias("gain"))
+
+
+def rare_pair_gains(docs: DataFrame, words: list[bytes], counts: np.ndarray, rare_words: DataFrame, min_pairs: int) -> DataFrame:
+    """(pair, gain) for pairs that hold a rare word.
+
+    The frequency of a numbered word comes with the pair, so that only rare words are joined and
+    no word is in many rows of that join.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, shares = {word: n for n, word in enumerate(words, 1)}, log_shares(counts)
+        for batch in batches:
+            for text in batch["text"]:
+                own = words_of(text.as_py())
+                ids = numbers_of(own, number)
+                keys, places, pairs = rare_keys(own, ids)
+                pairs, at, times = np.unique(pairs, return_index=True, return_counts=True)
+                if len(pairs):
+                    first, second = places[at], places[at] + 1
+                    members = [pa.array(keys[side], mask=ids[side] != RARE) for side in (first, second)]
+                    known = pa.array(shares[ids[first]] + shares[ids[second]])
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times), known, *members], ["pair", "times", "known", "first", "second"])
+
+    counted = (
+        docs.select("text")
+        .mapInArrow(count, "pair long, times long, known double, first long, second long")
+        .groupBy("pair")
+        .agg(F.sum("times").alias("n"), *(F.max(c).alias(c) for c in ("known", "first", "second")))
+        .where(F.col("n") >= min_pairs)
+    )
+    members = counted.select("pair", (log_share(counts) - F.col("known") - F.lit(PENALTY)).alias("least"), F.explode(F.array_compact(F.array("first", "second"))).alias("word"))
+    shares = rare_words.select(F.col("pair").alias("word"), F.col("gain").alias("share"))
+    return members.join(shares, "word").groupBy("pair").agg((F.max("least") - F.sum("share")).alias("gain"))
+
+
 def score_texts(docs: DataFrame, max_words: int = 200_000, min_pairs: int = 2) -> DataFrame:
-    """(doc_id, n_words, score): the mean natural log score per word of every document."""
-    words, counts = frequent_words(docs, max_words)
+    """(doc_id, n_words, score): the mean natural log score per word of every document.
+
+    ``max_words`` bounds the memory for numbered words and does not change the scores.
+    """
+    word_counts = count_words(docs)
+    words, counts = frequent_words(word_counts, max_words)
     pairs = explode_pairs(docs, words, counts)
-    gains = pair_gains(pairs, counts, min_pairs)
+    rare_words = rare_word_gains(word_counts, counts)
+    gains = pair_gains(pairs, counts, min_pairs).union(rare_pair_gains(docs, words, counts, rare_words, min_pairs)).union(rare_words)
     scored = pairs.join(gains, "pair", "left").groupBy("doc_id").agg(
         F.sum("n_words").alias("n_words"), F.sum("backed_off").alias("backed_off"), F.sum(F.col("times") * F.col("gain")).alias("gained")
     )
