@@ -67,3 +67,12 @@ def test_odd_rows_have_groups(spark):
     kept = keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_exactly_one_row_of_each_group_stays(spark):
+    rng = random.Random(16)
+    a, b, c, d = (sentence(rng, 50) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (2, b), (3, b), (3, b), (None, c), (None, c), (1, d)]
+    docs = documents(spark, [(*row, "en", "a") for row in rows])
+    kept = [(row.doc_id, row.text) for row in keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (None, c), (1, d)], key=str)

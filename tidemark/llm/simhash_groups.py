@@ -130,16 +130,47 @@ def link_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
     return pairs.mapInArrow(compare, "node long, root long")
 
 
+def group_fingerprints(marked: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, first_id, root) for every distinct fingerprint of ``marked`` (doc_id, fingerprint)."""
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(link_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """(doc_id, fingerprint as a long, component_id) for every row of ``docs`` (doc_id, text)."""
     marked = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(link_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = group_fingerprints(marked, radius)
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return marked.join(rooted.join(ids, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """One row of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by their id and text, so neither missing nor repeated ids matter. Only
+    where the chosen row itself is repeated are whole rows shuffled, to keep one of them.
+    """
+    text_id = F.xxhash64("text").alias("text_id")
+    marked = docs.select("doc_id", text_id, fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    roots = group_fingerprints(marked, radius).select("fingerprint", "root")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), F.col("doc_id").alias("first_id"), F.col("text_id").alias("first_text"), "copies")
+    first = (
+        marked.join(roots, "fingerprint")
+        .groupBy("root", "doc_id", "text_id")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("root")
+        .agg(F.min(order).alias("first"))
+        .select("first.*")
+        .checkpoint()
+    )
+    packed = docs.select(F.struct("*").alias("doc"), "doc_id", text_id)
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_id") == F.col("first_text"))
+    single = packed.join(first.where("copies = 1"), is_first, "left_semi")
+    repeated = packed.join(first.where("copies > 1"), is_first, "left_semi").dropDuplicates(["doc_id", "text_id"])
+    return single.union(repeated).select("doc.*")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(read_table(spark, tables_dir, "documents"))
@@ -147,7 +178,5 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each near-duplicate group, with all its columns."""
+    return one_of_each_group(docs)
