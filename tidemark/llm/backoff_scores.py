@@ -80,21 +80,29 @@ def numbers_of(words: list[bytes], number: dict[bytes, int]) -> np.ndarray:
     return np.fromiter((number.get(w, RARE) for w in words), np.int64, len(words))
 
 
-def rare_keys(words: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number or hashed key of each word, the places of pairs with a rare word, and the keys of those pairs."""
+def word_keys(words: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """The number of each word, or the hashed key of a rare one."""
     keys, rare = ids.copy(), np.flatnonzero(ids == RARE)
     keys[rare] = hashed(np.fromiter((xxhash.xxh64_intdigest(words[i], 42) for i in rare), np.uint64, len(rare)))
-    places = np.flatnonzero((ids[:-1] == RARE) | (ids[1:] == RARE))
-    first, second = keys[places].view(np.uint64), keys[places + 1].view(np.uint64)
-    return keys, places, hashed((first * SPREAD + second) * SPREAD)
+    return keys
+
+
+def pairs_with_rare(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second word of every pair that holds a rare word."""
+    places = np.flatnonzero((keys[:-1] >= HASHED) | (keys[1:] >= HASHED))
+    return keys[places], keys[places + 1]
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return hashed((first.view(np.uint64) * SPREAD + second.view(np.uint64)) * SPREAD)
 
 
 def _grams_of(words: list[bytes], number: dict[bytes, int], shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """The distinct pairs and rare words, how often each occurs, and the score if all pairs back off."""
     ids = numbers_of(words, number)
-    keys, _, rare_pairs = rare_keys(words, ids)
+    keys = word_keys(words, ids)
     frequent = (ids[:-1] != RARE) & (ids[1:] != RARE)
-    grams = np.concatenate([(ids[:-1] << PAIR_BITS | ids[1:])[frequent], rare_pairs, keys[ids == RARE]])
+    grams = np.concatenate([(ids[:-1] << PAIR_BITS | ids[1:])[frequent], pair_keys(*pairs_with_rare(keys)), keys[ids == RARE]])
     return *np.unique(grams, return_counts=True), float(shares[ids].sum() + PENALTY * max(len(words) - 1, 0))
 
 
@@ -171,34 +179,32 @@ def rare_word_gains(word_counts: DataFrame, counts: np.ndarray) -> DataFrame:
 def rare_pair_gains(docs: DataFrame, words: list[bytes], counts: np.ndarray, rare_words: DataFrame, min_pairs: int) -> DataFrame:
     """(pair, gain) for pairs that hold a rare word.
 
-    The frequency of a numbered word comes with the pair, so that only rare words are joined and
-    no word is in many rows of that join.
+    The frequencies of numbered words are looked up in the task, so that only rare words are
+    joined and no word is in many rows of that join.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, shares = {word: n for n, word in enumerate(words, 1)}, log_shares(counts)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {word: n for n, word in enumerate(words, 1)}
         for batch in batches:
             for text in batch["text"]:
                 own = words_of(text.as_py())
-                ids = numbers_of(own, number)
-                keys, places, pairs = rare_keys(own, ids)
-                pairs, at, times = np.unique(pairs, return_index=True, return_counts=True)
-                if len(pairs):
-                    first, second = places[at], places[at] + 1
-                    members = [pa.array(keys[side], mask=ids[side] != RARE) for side in (first, second)]
-                    known = pa.array(shares[ids[first]] + shares[ids[second]])
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times), known, *members], ["pair", "times", "known", "first", "second"])
-
-    counted = (
-        docs.select("text")
-        .mapInArrow(count, "pair long, times long, known double, first long, second long")
-        .groupBy("pair")
-        .agg(F.sum("times").alias("n"), *(F.max(c).alias(c) for c in ("known", "first", "second")))
-        .where(F.col("n") >= min_pairs)
-    )
-    members = counted.select("pair", (log_share(counts) - F.col("known") - F.lit(PENALTY)).alias("least"), F.explode(F.array_compact(F.array("first", "second"))).alias("word"))
+                first, second = pairs_with_rare(word_keys(own, numbers_of(own, number)))
+                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(second)], ["first", "second"])
+
+    def rare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = log_shares(counts)
+        for batch in batches:
+            first, second, n = (batch[c].to_numpy() for c in ("first", "second", "n"))
+            known = sum(shares[np.where(word < HASHED, word, RARE)] for word in (first, second))
+            for word in (first, second):
+                rare = word >= HASHED
+                yield pa.RecordBatch.from_pydict({"pair": pair_keys(first, second)[rare], "n": n[rare], "known": known[rare], "word": word[rare]})
+
+    counted = docs.select("text").mapInArrow(pairs, "first long, second long").groupBy("first", "second").agg(F.count("*").alias("n"))
+    members = counted.where(F.col("n") >= min_pairs).mapInArrow(rare_members, "pair long, n long, known double, word long")
     shares = rare_words.select(F.col("pair").alias("word"), F.col("gain").alias("share"))
-    return members.join(shares, "word").groupBy("pair").agg((F.max("least") - F.sum("share")).alias("gain"))
+    least = log_share(counts) - F.col("known") - F.lit(PENALTY)
+    return members.join(shares, "word").groupBy("pair").agg((F.max(least) - F.sum("share")).alias("gain"))
 
 
 def score_texts(docs: DataFrame, max_words: int = 200_000, min_pairs: int = 2) -> DataFrame:
