@@ -156,11 +156,13 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3)
     roots = group_fingerprints(marked, radius).select("fingerprint", "root")
     order = F.struct(F.col("doc_id").isNull().alias("without_id"), F.col("doc_id").alias("first_id"), F.col("text_id").alias("first_text"), "copies")
     first = (
-        marked.join(roots, "fingerprint")
-        .groupBy("root", "doc_id", "text_id")
+        marked.groupBy("fingerprint", "doc_id", "text_id")
         .agg(F.count("*").alias("copies"))
-        .groupBy("root")
+        .groupBy("fingerprint")
         .agg(F.min(order).alias("first"))
+        .join(roots, "fingerprint")
+        .groupBy("root")
+        .agg(F.min("first").alias("first"))
         .select("first.*")
         .checkpoint()
     )
