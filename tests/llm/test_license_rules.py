@@ -28,3 +28,52 @@ def test_odd_rows_and_texts_that_only_mention_licences(spark):
     assert find_licenses(documents(spark, odd_rows())).count() == 0
     assert find_licenses(documents(spark, [])).count() == 0
     assert found(spark, "He was licensed under protest.", "A license, version 3.", SENTENCES["mit-grant"][:-20]) == set()
+
+
+GPL3_HEADER = """\
+# This file is part of a program.
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+
+BSD_NUMBERED = """\
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+
+BSD_ENDORSE = """\
+3. Neither the name of Example Inc. nor the names of its contributors may be used
+   to endorse or promote products derived from this software without specific
+   prior written permission.
+"""
+
+MIT_COMMENT = """\
+/*
+ * Copyright (c) 2020 Example Authors
+ *
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
+ *
+ * The above copyright notice and this permission notice shall be included in all
+ * copies or substantial portions of the Software.
+ */
+"""
+
+
+def test_wrapped_numbered_and_commented_licence_texts(spark):
+    one_line_each = "\n".join([SENTENCES["bsd-conditions"], *(f"{n}. {SENTENCES[f'bsd-{name}']}" for n, name in enumerate(("source", "binary"), 1))])
+    texts = [GPL3_HEADER, BSD_NUMBERED, BSD_NUMBERED + BSD_ENDORSE, MIT_COMMENT, MIT_COMMENT.replace(" *", "#"), one_line_each]
+    wanted = ["GPL-3.0-or-later", "BSD-2-Clause", "BSD-3-Clause", "MIT", "MIT", "BSD-2-Clause"]
+    assert found(spark, *texts) == {(i, licence, 1) for i, licence in enumerate(wanted)}

@@ -1,8 +1,9 @@
 """Licence detection by sentences: known sentences become identifiers, and rules match their order.
 
 A text is cut into sentences and into lines, each is reduced to its letters and digits, and the
-known ones are replaced by identifiers. A licence is found where the identifiers of one of its
-rules follow each other in the text, with no other known sentence between them.
+known ones are kept. The licence texts are cut in the same way. A licence is found where the
+sentences of one of its rules follow each other in the text, with no other known sentence between
+them.
 
 Defined results: null, empty and licence-free texts give no rows; a licence that occurs several
 times in a text is reported once, with its first place and how often it occurs; repeated documents
@@ -12,6 +13,7 @@ are each reported. Only doc_id and text are read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -80,40 +82,67 @@ RULES = [
     ("CC0-1.0", ["cc0-waived"]),
 ]
 
-SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
+# Lines that hold only comment marks are blank.
+SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n(?:[^\w\n]*\n)+")
 LINE_END = re.compile(r"\n")
-LIST_MARK = re.compile(r"^\W*(?:\d{1,2}[.)]\s+)?")
+LIST_MARK = re.compile(r"^\W*(?:(?:\d{1,2}|[a-z])[.)]\s+)?")
+# The holder's name differs from text to text, and may hold a full stop.
+HOLDER = re.compile(r"^neither the names? of .*?(?=nor the names of )")
+LETTER = re.compile(r"[^\W\d_]")
 FOUND = "doc_id {}, license string, first_char long, times long"
 
 
 def normalise(sentence: str) -> str:
     """Lower-case words with single spaces, without comment or list marks before them."""
-    return " ".join(re.findall(r"\w+", LIST_MARK.sub("", sentence).lower()))
+    return HOLDER.sub("", " ".join(re.findall(r"\w+", LIST_MARK.sub("", sentence.lower()))))
 
 
-KNOWN = {normalise(sentence): name for name, sentence in SENTENCES.items()}
+def cut(text: str, end: re.Pattern[str]) -> Iterator[tuple[int, int]]:
+    """(start, stop) of the parts of a text between the places where ``end`` matches."""
+    start = 0
+    for mark in end.finditer(text):
+        yield start, mark.start()
+        start = mark.end()
+    yield start, len(text)
+
+
+def sentences_of(text: str) -> list[str]:
+    """The normalised sentences of a licence text; numbers alone are none."""
+    return [normalise(text[start:stop]) for start, stop in cut(text, SENTENCE_END) if LETTER.search(text[start:stop])]
+
+
+KNOWN = {sentence for text in SENTENCES.values() for sentence in sentences_of(text)}
 LONGEST = max(map(len, SENTENCES.values())) * 2
 
 
+def sentence_rules(rules: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
+    """The rules by their normalised sentences, the longest first."""
+    stated = [(licence, [sentence for name in names for sentence in sentences_of(SENTENCES[name])]) for licence, names in rules]
+    return sorted(stated, key=lambda rule: -len(rule[1]))
+
+
 def known_sentences(text: str) -> list[tuple[int, str]]:
     """(place, identifier) of the known sentences in order; a sentence may span lines or be a line of its own."""
-    found = set()
-    for end in (SENTENCE_END, LINE_END):
-        start = 0
-        for stop, following in [*((m.start(), m.end()) for m in end.finditer(text)), (len(text), len(text))]:
-            name = KNOWN.get(normalise(text[start:stop])) if stop - start <= LONGEST else None
-            if name:
-                found.add((start, name))
-            start = following
-    return sorted(found)
+
+    def known(end: re.Pattern[str]) -> list[tuple[int, int, str]]:
+        parts = ((start, stop, normalise(text[start:stop])) for start, stop in cut(text, end) if stop - start <= LONGEST)
+        return [part for part in parts if part[2] in KNOWN]
+
+    spans = known(SENTENCE_END)
+    stops = [stop for _, stop, _ in spans]
+    for start, stop, name in known(LINE_END):
+        # A line that is in a known sentence, or that numbers one, is not a second find.
+        after = bisect_right(stops, start)
+        if after == len(stops) or spans[after][0] >= stop:
+            spans.append((start, stop, name))
+    return [(start, name) for start, _, name in sorted(spans)]
 
 
 def match_rules(found: list[tuple[int, str]], rules: list[tuple[str, list[str]]]) -> Iterator[tuple[str, int]]:
-    """(licence, place) of every rule that the identifiers follow, the longest first at each place."""
-    ordered = sorted(rules, key=lambda rule: -len(rule[1]))
+    """(licence, place) of every rule that the identifiers follow; at each place the first of ``rules`` counts."""
     names, at = [name for _, name in found], 0
     while at < len(names):
-        licence, rule = next(((l, r) for l, r in ordered if names[at : at + len(r)] == r), (None, names[at : at + 1]))
+        licence, rule = next(((l, r) for l, r in rules if names[at : at + len(r)] == r), (None, names[at : at + 1]))
         if licence:
             yield licence, found[at][0]
         at += len(rule)
@@ -121,13 +150,14 @@ def match_rules(found: list[tuple[int, str]], rules: list[tuple[str, list[str]]]
 
 def find_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """(doc_id, license, first_char, times) for every licence that a text of ``docs`` states."""
+    ordered = sentence_rules(rules)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row, text in enumerate(batch["text"]):
                 places: dict[str, list[int]] = {}
-                for licence, place in match_rules(known_sentences(text.as_py() or ""), rules):
+                for licence, place in match_rules(known_sentences(text.as_py() or ""), ordered):
                     places.setdefault(licence, []).append(place)
                 rows += [(row, licence, at[0], len(at)) for licence, at in places.items()]
             if rows:
