@@ -77,3 +77,31 @@ def test_wrapped_numbered_and_commented_licence_texts(spark):
     texts = [GPL3_HEADER, BSD_NUMBERED, BSD_NUMBERED + BSD_ENDORSE, MIT_COMMENT, MIT_COMMENT.replace(" *", "#"), one_line_each]
     wanted = ["GPL-3.0-or-later", "BSD-2-Clause", "BSD-3-Clause", "MIT", "MIT", "BSD-2-Clause"]
     assert found(spark, *texts) == {(i, licence, 1) for i, licence in enumerate(wanted)}
+
+
+def test_other_common_licences_and_full_texts(spark):
+    lgpl = """\
+This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    wanted = [
+        (GPL3_HEADER.replace(":", ";").replace("Foundation,", "Foundation;").replace("version 3", "version 2"), "GPL-2.0-or-later"),
+        (lgpl, "LGPL-2.1-or-later"),
+        (GPL3_HEADER.replace("GNU General", "GNU Affero General"), "AGPL-3.0-or-later"),
+        ("it is free; you can redistribute it and/or modify\nit under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation.", "GPL-2.0-only"),
+        ('0. Definitions.\n\n  "This License" refers to version 3 of the GNU General Public License.\n\nHow to apply:\n\n' + GPL3_HEADER, "GPL-3.0-only"),
+        ('      "License" shall mean the terms and conditions for use, reproduction,\n      and distribution as defined by Sections 1 through 9 of this document.', "Apache-2.0"),
+        ("// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed", "MPL-2.0"),
+        (SENTENCES["isc-grant"], "ISC"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details", "MIT"),
+        ("Licensed under the GNU General Public License v3.0 or later.", "GPL-3.0-or-later"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ]
+    assert found(spark, *(text for text, _ in wanted)) == {(i, licence, 1) for i, (_, licence) in enumerate(wanted)}
+
+
+def test_spdx_lines_name_their_licences(spark):
+    texts = ["/* SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0 */", "# SPDX-License-Identifier: (MIT OR apache-2.0)\nimport os", "SPDX-License-Identifier: NONE", "<!-- SPDX-License-Identifier: EUPL-1.2-->"]
+    assert found(spark, *texts) == {(0, "GPL-2.0-or-later", 1), (1, "MIT", 1), (1, "Apache-2.0", 1), (3, "EUPL-1.2", 1)}
