@@ -26,10 +26,12 @@ from tidemark.session import read_table
 
 Q = 8
 PASSAGE_CHARS = 100
+# An excerpt as long as a passage lacks at most half a step of the nearest one, which is within its edits.
+PASSAGE_STEP = 10
 EDITS_PER_CHAR = 0.1
 MAX_EDITS = int(PASSAGE_CHARS * EDITS_PER_CHAR)
 BAND = 2 * (MAX_EDITS + 1)
-INDEX_CHARS = 1_000_000
+INDEX_CHARS = 2_000_000
 BLOCK_CHARS = 500_000
 ALIGNED_AT_ONCE = 4096
 BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
@@ -54,10 +56,10 @@ def gram_hashes(chars: np.ndarray) -> np.ndarray:
 
 
 def cut_passages(text: str) -> list[str]:
-    """The whole of a short item, or passages that overlap by half and reach its end."""
+    """The whole of a short item, or passages that begin every few characters and reach its end."""
     if len(text) <= PASSAGE_CHARS:
         return [text] if len(text) >= Q else []
-    starts = [*range(0, len(text) - PASSAGE_CHARS, PASSAGE_CHARS // 2), len(text) - PASSAGE_CHARS]
+    starts = [*range(0, len(text) - PASSAGE_CHARS, PASSAGE_STEP), len(text) - PASSAGE_CHARS]
     return [text[s : s + PASSAGE_CHARS] for s in starts]
 
 
@@ -194,7 +196,7 @@ def benchmark_indexes(benchmark: DataFrame) -> Iterator[PassageIndex]:
     items, size = [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         items.append((row["item_id"], normalise(row["text"])))
-        size += len(items[-1][1])
+        size += sum(map(len, cut_passages(items[-1][1])))
         if size >= INDEX_CHARS:
             yield PassageIndex.build(items)
             items, size = [], 0
