@@ -16,6 +16,14 @@ def test_a_narrow_margin_is_rejected():
     assert identify("the cat sat on the mat", {"a": dictionaries["a"], "b": b"zzz"}, 0.005)[::2] == ("a", True)
 
 
+def test_copies_of_a_text_fill_no_dictionary(spark):
+    texts = [f"text number {i} has words of its own" for i in range(300)]
+    once = fit_dictionaries(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string"))
+    first = once["en"].decode().split("\n")[0]
+    copied = fit_dictionaries(spark.createDataFrame([(t, "en") for t in [*texts, *[first] * 1000]], "text string, lang string"))
+    assert copied == once
+
+
 def test_odd_rows_have_defined_languages(spark):
     docs = documents(spark, odd_rows())
     found = docs.select("doc_id", predict_language(docs["text"], fit_dictionaries(docs)).alias("p")).select("doc_id", "p.*").collect()

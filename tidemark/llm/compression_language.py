@@ -40,7 +40,7 @@ def fit_dictionaries(
 
     The sample is bounded by ``passages`` passages of ``passage_chars`` characters for each
     language. Texts are drawn by hash, and each passage begins at a hashed offset of its text,
-    so that no part of the texts is preferred.
+    so that no part of the texts is preferred. Copies of a text count once.
     """
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - passage_chars, F.lit(1))).cast("int") + 1
@@ -48,6 +48,7 @@ def fit_dictionaries(
     drawn = (
         examples.where("text is not null and lang is not null")
         .select("lang", draw.alias("draw"), F.lower(F.col("text").substr(start, F.lit(passage_chars))).alias("passage"))
+        .distinct()
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= passages)
         .groupBy("lang")
