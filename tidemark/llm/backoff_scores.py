@@ -207,10 +207,11 @@ def rare_pair_gains(docs: DataFrame, words: list[bytes], counts: np.ndarray, rar
     return members.join(shares, "word").groupBy("pair").agg((F.max(least) - F.sum("share")).alias("gain"))
 
 
-def score_texts(docs: DataFrame, max_words: int = 200_000, min_pairs: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, max_words: int = 200_000, min_pairs: int = 1) -> DataFrame:
     """(doc_id, n_words, score): the mean natural log score per word of every document.
 
-    ``max_words`` bounds the memory for numbered words and does not change the scores.
+    ``max_words`` bounds the memory for numbered words and does not change the scores. Pairs seen
+    less than ``min_pairs`` times would back off; by default every pair counts.
     """
     word_counts = count_words(docs)
     words, counts = frequent_words(word_counts, max_words)
