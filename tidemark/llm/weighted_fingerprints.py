@@ -115,14 +115,24 @@ def choose(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (mix(chosen) >> np.uint64(48)).astype(">u2")
 
 
+class Fingerprinter:
+    """Fingerprints texts one by one, for use within a task: four hexadecimal digits for each sample."""
+
+    def __init__(self) -> None:
+        self._hashes = _WordHashes()
+
+    def __call__(self, text: str | None) -> str:
+        return choose(*weighted_terms(text, self._hashes)).tobytes().hex()
+
+
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of each whole text: four hexadecimal digits for each sample."""
+    """The fingerprint of each whole text."""
 
     @F.pandas_udf("string")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = _WordHashes()
+        mark = Fingerprinter()
         for texts in batches:
-            yield pd.Series([choose(*weighted_terms(t, hashes)).tobytes().hex() for t in texts], dtype=object)
+            yield texts.map(mark)
 
     return of(text)
 

@@ -1,5 +1,4 @@
-"""Filesystem calls the sinks need: existence checks, listings, small notes and the removal of
-a job's own staging folders. They go through Hadoop's FileSystem, so any store Spark writes to works."""
+"""Filesystem calls the sinks need: existence checks and the removal of a job's own staging folders. They go through Hadoop's FileSystem, so any store Spark writes to works."""
 
 from __future__ import annotations
 
@@ -17,41 +16,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its file system, so that one table always has one name."""
-    fs, p = _fs_path(spark, path)
-    return fs.makeQualified(p).toString()
-
-
 def path_of_uri(spark: SparkSession, uri: str) -> str:
     """The path that a URI such as Spark's ``_metadata.file_path`` (percent-encoded) names."""
     jvm = spark.sparkContext._jvm
     return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders directly under ``path``; none if it does not exist."""
-    fs, p = _fs_path(spark, path)
-    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created in the same run."""
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (such as a merge manifest), replacing it if present."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file written by :func:`write_text`."""
-    return "\n".join(r["value"] for r in spark.read.text(path).collect())
