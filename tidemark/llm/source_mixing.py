@@ -3,13 +3,15 @@
 Every source is to give words in proportion to its weight. A source that would be read more
 than the greatest number of epochs is clamped there, and its excess goes to the others by
 weight until all are feasible. A source is then read whole as often as its target allows, and
-for the remaining fraction its documents are taken in a seeded order; the document at which
-the target is reached gives only the words still missing, so the target is met to the word.
+for the remaining fraction its documents are taken in a seeded order. Documents are taken whole: the
+one at which the target is reached is in if that ends nearer to the target, so a source misses its
+target by half a document at most.
 
 Defined results: sizes count words; null and empty texts have size 0 and take no words; null is
-a source of its own; a null, zero or negative weight takes nothing; equal rows at the point where
-the target is reached share the missing words equally; no rows give no rows. Reruns with the same
-seed agree. Columns other than doc_id, text and source are carried through but never read.
+a source of its own; a null, zero or negative weight takes nothing; repeated rows are taken equally
+often, so at the point where the target is reached they count as one document; no rows give no rows.
+Reruns with the same seed agree. Columns other than doc_id, text and source are carried through but
+never read.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def _reached(rows: DataFrame, order: str) -> DataFrame:
 
 
 def plan_repeats(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: whole epochs, and the place in the seeded order up to which one more is taken.
+    """Per source: whole epochs, and the place ``until`` in the seeded order up to which one more is taken.
 
     ``sizes`` is (key, draw, size). The place is found in two steps, first among 4096 slices
     of the order and then within one slice, so that no task orders a whole source.
@@ -85,8 +87,8 @@ def plan_repeats(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     per_slice = sliced.groupBy("key", "slice").agg(F.sum("size").alias("size"))
     slices = _reached(per_slice.join(plan.select("key", "missing"), "key"), "slice").select("key", "slice", "missing")
     drawn = sliced.join(slices, ["key", "slice"]).groupBy("key", "draw").agg(F.sum("size").alias("size"), F.first("missing").alias("missing"))
-    last = _reached(drawn, "draw").select("key", F.col("draw").alias("last"), (F.col("missing") / F.col("size")).alias("last_share"))
-    return plan.drop("missing").join(last, "key", "left")
+    until = F.when(2 * F.col("missing") >= F.col("size"), F.col("draw")).otherwise(F.col("draw") - 1)
+    return plan.drop("missing").join(_reached(drawn, "draw").select("key", until.alias("until")), "key", "left")
 
 
 def mixing_plan(docs: DataFrame, share: float, max_epochs: float, weights: tuple[float, ...], seed: int) -> tuple[DataFrame, DataFrame]:
@@ -97,18 +99,15 @@ def mixing_plan(docs: DataFrame, share: float, max_epochs: float, weights: tuple
     return sizes, broadcast_if_small(plan)
 
 
-def times_taken() -> tuple[Column, Column]:
-    """Whole copies of a document joined to its source's plan, and the words of its last, partial copy."""
-    whole = F.col("epochs") + F.coalesce((F.col("draw") < F.col("last")).cast("long"), F.lit(0))
-    part = F.when(F.col("draw") == F.col("last"), F.round(F.col("size") * F.col("last_share"))).otherwise(F.lit(0))
-    return whole, part.cast("long")
+def times_taken() -> Column:
+    """How often a document is taken, when joined to its source's plan."""
+    return F.col("epochs") + F.coalesce((F.col("draw") <= F.col("until")).cast("long"), F.lit(0))
 
 
 def mix_sizes(docs: DataFrame, share: float = 1.5, max_epochs: float = 2, weights: tuple[float, ...] = (3, 1, 2), seed: int = 17) -> DataFrame:
     """How many words the mix takes of every document, and its source's size and target."""
     sizes, plan = mixing_plan(docs, share, max_epochs, weights, seed)
-    whole, part = times_taken()
-    return sizes.join(plan, "key").select("doc_id", "size", "source_size", "target", (whole * F.col("size") + part).alias("taken"))
+    return sizes.join(plan, "key").select("doc_id", "size", "source_size", "target", (times_taken() * F.col("size")).alias("taken"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,18 +116,11 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, share: float = 1.5, max_epochs: float = 2, weights: tuple[float, ...] = (3, 1, 2), seed: int = 17) -> DataFrame:
-    """The mixed corpus: every document as often as it is taken, with its columns.
-
-    A partial copy holds the document's first words, separated by single spaces.
-    """
+    """The mixed corpus: every document as often as it is taken, with all its columns."""
     _, plan = mixing_plan(docs, share, max_epochs, weights, seed)
-    whole, part = times_taken()
-    text = F.col("doc.text")
-    head = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), part.cast("int")), " ")
-    copies = F.concat(F.array_repeat(text, whole.cast("int")), F.when(part > 0, F.array(head)).otherwise(F.array().cast("array<string>")))
     # The document stays one column beside the plan, so that its own column names cannot clash.
-    packed = docs.select(F.struct("*").alias("doc"), source_key(docs).alias("key"), n_words(docs["text"]).alias("size"), seeded_order(docs, seed).alias("draw"))
-    return packed.join(plan, "key").select("doc", F.explode(copies).alias("copy")).select(F.col("doc").withField("text", F.col("copy")).alias("doc")).select("doc.*")
+    packed = docs.select(F.struct("*").alias("doc"), source_key(docs).alias("key"), seeded_order(docs, seed).alias("draw"))
+    return packed.join(plan, "key").select(F.explode(F.array_repeat("doc", times_taken().cast("int"))).alias("doc")).select("doc.*")
 
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
