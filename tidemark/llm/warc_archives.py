@@ -4,8 +4,10 @@ Every task writes one ``.warc.zst`` file: a Zstandard dictionary trained on its
 a leading skippable frame, and then each record as a frame of its own, so that any record can be
 read alone. Of pages with equal payloads only one is stored; the others refer to it.
 
-Defined results: a null page is an empty payload; a null url is replaced by the record's own id;
-repeated rows of a stored page are stored each time; no pages give no archives. An archive
+Defined results: a null page is an empty payload; a null url is replaced by the record's own id; a
+page id that stands for several payloads has a record for each; repeated rows of a stored page are
+stored each time; pages without an id refer to an equal one that has an id, and are stored if there is
+none; no pages give no archives. An archive
 appears under its final name only when complete, and a repeated task replaces it with the same
 records. Only page_id, url and html are read.
 """
@@ -25,7 +27,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.joins import broadcast_if_small
@@ -33,7 +35,8 @@ from tidemark.session import new_work_dir, read_table
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 65_536
-DICTIONARY_RECORDS = 400
+# A dictionary is trained on the first records, up to so many and so many bytes.
+DICTIONARY_RECORDS, SAMPLE_BYTES = 400, 16 << 20
 SHARED_PAYLOAD_BYTES = 1000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_URN = "urn:x-page:"
@@ -76,8 +79,17 @@ def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | No
         return None
 
 
+def first_records(records: Iterator[bytes]) -> Iterator[bytes]:
+    size = 0
+    for record in islice(records, DICTIONARY_RECORDS):
+        yield record
+        size += len(record)
+        if size >= SAMPLE_BYTES:
+            return
+
+
 def write_archive(out, records: Iterator[bytes]) -> None:
-    first = list(islice(records, DICTIONARY_RECORDS))
+    first = list(first_records(records))
     dictionary = build_dictionary(first)
     if dictionary:
         content = dictionary.as_bytes()
@@ -119,12 +131,16 @@ def describe_record(fields: dict[str, str], block: bytes) -> tuple:
     return _page_of(fields["WARC-Record-ID"]), length, digest.hex(), fields["WARC-Type"], _page_of(fields.get("WARC-Refers-To"))
 
 
+def payload_sha1() -> Column:
+    return F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
+
+
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to) for pages whose payload is that of a page with a larger id."""
-    payload = F.coalesce("html", F.lit(""))
-    hashed = pages.where(F.octet_length("html") >= SHARED_PAYLOAD_BYTES).select("page_id", F.sha1(payload.cast("binary")).alias("digest")).checkpoint()
+    """(page_id, digest, refers_to) for pages whose payload is also that of a page with a larger id."""
+    hashed = pages.where(F.octet_length("html") >= SHARED_PAYLOAD_BYTES).select("page_id", payload_sha1().alias("digest")).checkpoint()
     stored = hashed.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    return hashed.join(stored, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct().checkpoint()
+    smaller = F.coalesce(F.col("page_id") < F.col("refers_to"), F.col("refers_to").isNotNull())
+    return hashed.join(stored, "digest").where(smaller).select("page_id", "digest", "refers_to").distinct().checkpoint()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -153,7 +169,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         store.move(f"{path}.{task.taskAttemptId()}", path)
         yield pa.RecordBatch.from_pydict({"path": [path], "records": [written]})
 
-    records = pages.select("page_id", "url", "html").join(broadcast_if_small(find_revisits(pages)), "page_id", "left")
+    revisits = broadcast_if_small(find_revisits(pages).select(F.col("page_id").alias("revisit"), "digest", "refers_to"))
+    same = F.col("page_id").eqNullSafe(F.col("revisit")) & (payload_sha1() == F.col("digest"))
+    records = pages.select("page_id", "url", "html").join(revisits, same, "left").drop("revisit", "digest")
     return records.mapInArrow(write, "path string, records long").checkpoint()
 
 
