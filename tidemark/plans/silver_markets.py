@@ -29,6 +29,7 @@ from tidemark.operators.casting import typed_sql, cast_by_contract
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.filling import fill_nulls
 from tidemark.operators.filters import filter_watchlist
+from tidemark.operators.price_trends import price_outliers
 from tidemark.operators.prices import HOUR_N, attach_mean_price, flag_high_value, hourly_mean_prices
 from tidemark.operators.quality import assert_required_columns, verify_write
 from tidemark.session import read_table
@@ -120,6 +121,11 @@ def watchlist_silver_markets_from_tables(spark: SparkSession, tables_dir: str) -
     )
 
 
+def price_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver quotes, built from all bronze quotes, that are far from the asset's prices the day before."""
+    return price_outliers(collapse_across_slices(slice_survivors(read_table(spark, tables_dir, "market_quotes_raw"))))
+
+
 def publish_silver_markets(
     spark: SparkSession,
     raw: DataFrame,
@@ -210,6 +216,23 @@ INCREMENTAL_MARKETS_STREAM_SQL = f"""
 SELECT * FROM ({SILVER_MARKETS_BUILD_SQL}) WHERE id IS NOT NULL AND last_updated IS NOT NULL
 """
 
+# Silver quotes far from the asset's median price in the 24 hours before.
+PRICE_OUTLIERS_SQL = f"""
+WITH q AS (
+  SELECT id, last_updated, current_price FROM ({SILVER_MARKETS_BUILD_SQL})
+  WHERE id IS NOT NULL AND last_updated IS NOT NULL AND isfinite(current_price) AND current_price <> -1
+), w AS (
+  SELECT a.id, a.last_updated, any_value(a.current_price) AS current_price, list(b.current_price) AS prices
+  FROM q a JOIN q b ON a.id = b.id AND b.last_updated < a.last_updated AND b.last_updated >= a.last_updated - INTERVAL 24 HOUR
+  GROUP BY a.id, a.last_updated
+), m AS (
+  SELECT *, list_median(prices) AS median_price, list_median([abs(p - list_median(prices)) for p in prices]) AS median_deviation FROM w
+)
+SELECT id, last_updated, current_price, len(prices) AS window_quotes, median_price, median_deviation,
+  (current_price - median_price) / nullif(median_deviation, 0) AS deviations
+FROM m WHERE len(prices) >= 5 AND abs(current_price - median_price) > 5 * median_deviation
+"""
+
 # Hourly mean price per asset, after the within-hour deduplication and filling.
 HOURLY_AVG_PRICE_STREAM_SQL = """
 WITH s AS (SELECT *, TRY_CAST(hour AS INTEGER) AS _h FROM market_quotes_raw),
