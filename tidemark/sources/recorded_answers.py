@@ -109,3 +109,7 @@ class RecordedAnswers(DataSource):
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _StreamReader(self.options["path"])
+
+
+# A recording serves exactly the answers that were recorded.
+RECORDED_ANSWERS_SQL = "SELECT * FROM api_responses"
