@@ -1,230 +1,178 @@
-"""Language-model scores: stupid backoff over word pairs, computed with joins.
+"""Language-model scores: stupid backoff over n-grams of words, counted on the scored texts themselves.
 
-The model is counted on the scored texts themselves. A word is expected after another as often as
-the pair occurs among all pairs that begin so; a pair seen less than ``min_pairs`` times backs off
-to the frequency of the word alone, times a penalty. The table of counts is partitioned by hash and
-joined to the word pairs of each text, and the gains are summed per document.
+A word is expected after its context as often as all other texts continue that context with it. If
+none does, the context is shortened by a word, at a penalty, down to how often the word occurs at all.
+A text's own words do not vouch for it, so only what it shares with others makes it likely.
 
-Every word and every pair counts. The most frequent words, of which there is a bounded number, are
-known to every task by number; that keeps their pairs short and their frequencies out of the join.
-All other words, and the pairs that hold one, are known by their hash and joined like the rest.
+Every n-gram counts, and each is sent once for a whole block of texts. A block lists the keys of
+its different n-grams in order, cut into ranges. One task for each range of keys adds up what all
+blocks say about it, and answers each block with the totals in the order in which it asked. The block
+then looks its n-grams up by their place in the list, and sums up the scores of each text.
 
-Defined results: a document without words has ``n_words`` 0 and a null score; rows that share a
-doc_id, null included, are scored as one document. Only doc_id and text are read.
+Defined results: a document without words has ``n_words`` 0 and a null score; a word that no other text
+has counts like one seen once, at one more penalty; repeated rows are documents of their own and vouch
+for each other. Only doc_id and text are read.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from math import log
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import read_table
+from tidemark.llm.word_hashes import SPREAD, WordHashes, mix
+from tidemark.session import landed, read_table
 
-PENALTY = log(0.4)
-RARE = 0
-PAIR_BITS = 32
-# Keys of rare words and their pairs have this bit; pairs of numbered words are smaller.
-HASHED = 1 << 62
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
+PENALTY = 0.4
+BLOCK_BYTES = 6 << 20
+# N-grams are known by hashes of so many bits; of a trillion different ones, one in 70,000 shares its key.
+KEY_BITS = 56
+ANSWERS = "block long, part int, keys binary, counts binary"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
+def words_of(text: bytes) -> list[bytes]:
+    return text.lower().split()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seen: Counter[bytes] = Counter()
-        for text in batch["text"]:
-            seen.update(words_of(text.as_py()))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n) for every word of the texts."""
-    return docs.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-
-
-def frequent_words(words: DataFrame, max_words: int) -> tuple[list[bytes], np.ndarray]:
-    """At most ``max_words`` words, and how often each occurs.
-
-    Words of equal frequency are in or out together. The first count is that of all other words.
-    """
-    levels = words.groupBy("n").count().orderBy(F.desc("n")).limit(max_words).toPandas()
-    total = words.agg(F.sum("n")).first()[0] or 0
-    least = levels.loc[levels["count"].cumsum() <= max_words, "n"].min()
-    kept = words.where(F.col("n") >= F.lit(int(least) if least == least else total + 1)).orderBy("word").toPandas()
-    return [bytes(w) for w in kept["word"]], np.append(total - kept["n"].sum(), kept["n"]).astype(float)
-
-
-def log_shares(counts: np.ndarray) -> np.ndarray:
-    """Log frequencies of the numbered words; that of a rare word is joined later, so it is 0 here."""
-    shares = np.log(np.maximum(counts, 1) / max(counts.sum(), 1))
-    shares[RARE] = 0
-    return shares
-
-
-def hashed(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(2) | np.uint64(HASHED)).view(np.int64)
+def pack(values: np.ndarray) -> bytes:
+    """Integers in few bytes: their bytes are put together by place, so that the empty ones vanish."""
+    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
-def numbers_of(words: list[bytes], number: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter((number.get(w, RARE) for w in words), np.int64, len(words))
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def word_keys(words: list[bytes], ids: np.ndarray) -> np.ndarray:
-    """The number of each word, or the hashed key of a rare one."""
-    keys, rare = ids.copy(), np.flatnonzero(ids == RARE)
-    keys[rare] = hashed(np.fromiter((xxhash.xxh64_intdigest(words[i], 42) for i in rare), np.uint64, len(rare)))
-    return keys
+def pack_blocks(docs: DataFrame) -> DataFrame:
+    """(block, doc_ids, sizes, texts, n_words): the texts of some megabytes of documents in each row, compressed."""
 
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        ids, texts, size = [], [], 0
 
-def pairs_with_rare(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and second word of every pair that holds a rare word."""
-    places = np.flatnonzero((keys[:-1] >= HASHED) | (keys[1:] >= HASHED))
-    return keys[places], keys[places + 1]
+        def block() -> pa.RecordBatch:
+            doc_ids = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.concat_arrays(ids))
+            columns = [[number], doc_ids, [[len(t) for t in texts]], [zstandard.compress(b"".join(texts), 3)], [sum(len(t.split()) for t in texts)]]
+            types = (pa.int64(), doc_ids.type, pa.list_(pa.int64()), pa.binary(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["block", "doc_ids", "sizes", "texts", "n_words"])
 
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return hashed((first.view(np.uint64) * SPREAD + second.view(np.uint64)) * SPREAD)
-
-
-def _grams_of(words: list[bytes], number: dict[bytes, int], shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The distinct pairs and rare words, how often each occurs, and the score if all pairs back off."""
-    ids = numbers_of(words, number)
-    keys = word_keys(words, ids)
-    frequent = (ids[:-1] != RARE) & (ids[1:] != RARE)
-    grams = np.concatenate([(ids[:-1] << PAIR_BITS | ids[1:])[frequent], pair_keys(*pairs_with_rare(keys)), keys[ids == RARE]])
-    return *np.unique(grams, return_counts=True), float(shares[ids].sum() + PENALTY * max(len(words) - 1, 0))
-
-
-def explode_pairs(docs: DataFrame, words: list[bytes], counts: np.ndarray, rows_at_once: int = 100_000) -> DataFrame:
-    """(doc_id, pair, times, backed_off, n_words): the distinct pairs and rare words of each text.
-
-    One more row for each text has its score if every pair backs off. Its pair is a negative
-    number that no counted pair has, drawn by hash so that these rows spread evenly.
-    """
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, shares = {word: n for n, word in enumerate(words, 1)}, log_shares(counts)
         for batch in batches:
-            owner, pairs, times, scores, size = [], [], [], [], 0
-
-            def table() -> pa.RecordBatch:
-                sizes = [len(p) for p in pairs]
-                last = np.cumsum(sizes) - 1
-                backed_off, n_words = np.full((2, sum(sizes)), np.nan)
-                backed_off[last], n_words[last] = zip(*scores)
-                columns = [batch["doc_id"].take(pa.array(np.repeat(owner, sizes))), pa.array(np.concatenate(pairs)), pa.array(np.concatenate(times))]
-                columns += [pa.array(backed_off, from_pandas=True), pa.array(n_words, from_pandas=True).cast("int64")]
-                return pa.RecordBatch.from_arrays(columns, ["doc_id", "pair", "times", "backed_off", "n_words"])
-
             for row, text in enumerate(batch["text"]):
-                own = words_of(text.as_py())
-                found, often, score = _grams_of(own, number, shares)
-                alone = -1 - (xxhash.xxh64_intdigest(str(batch["doc_id"][row])) >> 1)
-                owner.append(row)
-                pairs.append(np.append(found, alone))
-                times.append(np.append(often, 0))
-                scores.append((score, len(own)))
-                size += len(found) + 1
-                if size >= rows_at_once:
-                    yield table()
-                    owner, pairs, times, scores, size = [], [], [], [], 0
-            if pairs:
-                yield table()
+                ids.append(batch["doc_id"].slice(row, 1))
+                texts.append((text.as_py() or "").encode())
+                size += len(texts[-1])
+                if size >= BLOCK_BYTES:
+                    yield block()
+                    number, ids, texts, size = number + 1, [], [], 0
+        if texts:
+            yield block()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(explode, f"doc_id {kind}, pair long, times long, backed_off double, n_words long")
-
-
-def pair_gains(pairs: DataFrame, counts: np.ndarray, min_pairs: int) -> DataFrame:
-    """(pair, gain) for pairs of numbered words: how much likelier the pair makes its second word than backing off."""
-    spark = pairs.sparkSession
-    known = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(counts)), "share": log_shares(counts)}))
-    # One row per numbered word, so the size is bounded.
-    first = F.broadcast(known.select(F.col("id").alias("first"), F.col("share").alias("first_share")))
-    second = F.broadcast(known.select(F.col("id").alias("second"), F.col("share").alias("second_share")))
-    counted = pairs.where(F.col("pair").between(0, HASHED - 1)).groupBy("pair").agg(F.sum("times").alias("n")).where(F.col("n") >= min_pairs)
-    gain = log_share(counts) - F.col("first_share") - F.col("second_share") - F.lit(PENALTY)
-    return (
-        counted.withColumn("first", F.shiftright("pair", PAIR_BITS))
-        .withColumn("second", F.col("pair").bitwiseAND(F.lit((1 << PAIR_BITS) - 1)))
-        .join(first, "first")
-        .join(second, "second")
-        .select("pair", gain.alias("gain"))
-    )
-
-
-def log_share(counts: np.ndarray) -> Column:
-    return F.log(F.col("n") / F.lit(max(float(counts.sum()), 1.0)))
-
-
-def rare_word_gains(word_counts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """(pair, gain) for every rare word: its own log frequency."""
-    # Numbered words are at least as frequent as the least frequent of them.
-    rare = word_counts.where(F.col("n") < F.lit(float(counts[1:].min(initial=np.inf))))
-    key = F.shiftrightunsigned(F.xxhash64("word"), 2).bitwiseOR(F.lit(HASHED))
-    return rare.select(key.alias("pair"), log_share(counts).alias("gain"))
-
-
-def rare_pair_gains(docs: DataFrame, words: list[bytes], counts: np.ndarray, rare_words: DataFrame, min_pairs: int) -> DataFrame:
-    """(pair, gain) for pairs that hold a rare word.
-
-    The frequencies of numbered words are looked up in the task, so that only rare words are
-    joined and no word is in many rows of that join.
-    """
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {word: n for n, word in enumerate(words, 1)}
-        for batch in batches:
-            for text in batch["text"]:
-                own = words_of(text.as_py())
-                first, second = pairs_with_rare(word_keys(own, numbers_of(own, number)))
-                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(second)], ["first", "second"])
-
-    def rare_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = log_shares(counts)
-        for batch in batches:
-            first, second, n = (batch[c].to_numpy() for c in ("first", "second", "n"))
-            known = sum(shares[np.where(word < HASHED, word, RARE)] for word in (first, second))
-            for word in (first, second):
-                rare = word >= HASHED
-                yield pa.RecordBatch.from_pydict({"pair": pair_keys(first, second)[rare], "n": n[rare], "known": known[rare], "word": word[rare]})
-
-    counted = docs.select("text").mapInArrow(pairs, "first long, second long").groupBy("first", "second").agg(F.count("*").alias("n"))
-    members = counted.where(F.col("n") >= min_pairs).mapInArrow(rare_members, "pair long, n long, known double, word long")
-    shares = rare_words.select(F.col("pair").alias("word"), F.col("gain").alias("share"))
-    least = log_share(counts) - F.col("known") - F.lit(PENALTY)
-    return members.join(shares, "word").groupBy("pair").agg((F.max(least) - F.sum("share")).alias("gain"))
-
-
-def score_texts(docs: DataFrame, max_words: int = 200_000, min_pairs: int = 1) -> DataFrame:
+    schema = f"block long, doc_ids array<{kind}>, sizes array<long>, texts binary, n_words long"
+    return landed(docs.select("doc_id", "text").mapInArrow(pack_texts, schema), "text-blocks")
+
+
+class Grams:
+    """The n-grams of a block's texts. ``at[k]`` has, for every word, the place of the (k + 1)-gram that
+    ends there among all different ``keys`` of the block, or -1 where the text has not enough words yet."""
+
+    def __init__(self, texts: bytes, sizes: list[int], order: int) -> None:
+        hashes, data, ends = WordHashes(), zstandard.decompress(texts), np.cumsum(sizes)
+        own = [hashes.of(words_of(data[end - size : end])) for size, end in zip(sizes, ends.tolist())]
+        self.n_words = np.array([len(words) for words in own], np.int64)
+        self.owner = np.repeat(np.arange(len(own)), self.n_words)
+        words = np.concatenate(own)
+        place = np.arange(len(words)) - np.repeat(np.cumsum(self.n_words) - self.n_words, self.n_words)
+        keys, joined = [], np.zeros(len(words), np.uint64)
+        for k in range(order):
+            # The hash of a longer n-gram continues that of its first words.
+            joined = mix(np.concatenate([np.zeros(min(k, 1), np.uint64), joined[: len(words) - min(k, 1)]]) * SPREAD + words + np.uint64(k))
+            keys.append(joined[place >= k] >> np.uint64(64 - KEY_BITS))
+        self.keys, places, self.times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        self.at = np.full((order, len(words)), -1)
+        for k, own_places in enumerate(np.split(places, np.cumsum([len(own) for own in keys])[:-1])):
+            self.at[k, place >= k] = own_places
+
+    def elsewhere(self, totals: np.ndarray) -> np.ndarray:
+        """For every n-gram in ``at``, how often other texts have it."""
+        pairs = np.where(self.at < 0, -1, self.at + self.owner * len(self.keys))
+        own, places, times = np.unique(pairs, return_inverse=True, return_counts=True)
+        return np.where(self.at < 0, 0, totals[self.at] - times[places].reshape(self.at.shape))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], order: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """What each block has to say about each range of keys."""
+    edges = np.array([(p << KEY_BITS) // parts for p in range(1, parts)], np.uint64)
+    for batch in batches:
+        for block, sizes, texts in zip(*(batch[c].to_pylist() for c in ("block", "sizes", "texts"))):
+            grams = Grams(texts, sizes, order)
+            cuts = np.searchsorted(grams.keys, edges)
+            keys = [pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(grams.keys, cuts)]
+            counts = [pack(own) for own in np.split(grams.times, cuts)]
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block] * parts), "part": pa.array(range(parts), pa.int32()), "keys": keys, "counts": counts})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The totals of all n-grams that blocks ask for, as each asked."""
+    found = list(batches)
+    if not found:
+        return
+    asked = pa.Table.from_batches(found)
+    keys = [np.cumsum(unpack(k.as_py()), dtype=np.uint64) for k in asked["keys"]]
+    ends = np.cumsum([len(own) for own in keys])
+    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    counts = np.concatenate([unpack(c.as_py()) for c in asked["counts"]]).astype(np.int64)
+    totals = np.bincount(places, counts)[places] if len(places) else counts
+    for row, own in enumerate(np.split(totals, ends[:-1])):
+        one = asked.slice(row, 1)
+        yield pa.RecordBatch.from_arrays([one["block"].combine_chunks(), one["part"].combine_chunks(), pa.array([pack(own)])], ["block", "part", "totals"])
+
+
+def _log_scores(seen: np.ndarray, at: np.ndarray, n_words: float) -> np.ndarray:
+    """The log score of every word, from how often other texts have the n-grams (rows, by length) that end there."""
+    order, longest = len(seen), (at >= 0).sum(axis=0)
+    score = np.where(seen[0] > 0, seen[0], PENALTY) / n_words
+    used = np.ones(len(longest), np.int64)
+    for k in range(1, order):
+        context = np.concatenate([[0], seen[k - 1][:-1]])
+        found = seen[k] > 0
+        score[found] = seen[k][found] / context[found]
+        used[found] = k + 1
+    return np.log(score) + np.log(PENALTY) * (longest - used)
+
+
+def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     """(doc_id, n_words, score): the mean natural log score per word of every document.
 
-    ``max_words`` bounds the memory for numbered words and does not change the scores. Pairs seen
-    less than ``min_pairs`` times would back off; by default every pair counts.
+    ``order`` is the length of the longest n-gram; a word's context has one word less.
     """
-    word_counts = count_words(docs)
-    words, counts = frequent_words(word_counts, max_words)
-    pairs = explode_pairs(docs, words, counts)
-    rare_words = rare_word_gains(word_counts, counts)
-    gains = pair_gains(pairs, counts, min_pairs).union(rare_pair_gains(docs, words, counts, rare_words, min_pairs)).union(rare_words)
-    scored = pairs.join(gains, "pair", "left").groupBy("doc_id").agg(
-        F.sum("n_words").alias("n_words"), F.sum("backed_off").alias("backed_off"), F.sum(F.col("times") * F.col("gain")).alias("gained")
-    )
-    mean = (F.col("backed_off") + F.coalesce("gained", F.lit(0.0))) / F.col("n_words")
-    return scored.select("doc_id", "n_words", F.when(F.col("n_words") > 0, mean).alias("score"))
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = pack_blocks(docs)
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    asked = blocks.select("block", "sizes", "texts").mapInArrow(lambda batches: _ask(batches, order, parts), ANSWERS)
+    totals = asked.repartitionById(parts, "part").mapInArrow(_add_up, "block long, part int, totals binary")
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = Grams(block["texts"][0].as_py(), block["sizes"][0].as_py(), order)
+        told = np.concatenate([unpack(t.as_py()) for t in answers.sort_by("part")["totals"]]).astype(np.int64)
+        words = _log_scores(grams.elsewhere(told), grams.at, n_words) if len(grams.owner) else np.zeros(0)
+        sums = np.bincount(grams.owner, words, len(grams.n_words))
+        means = pa.array(sums / np.maximum(grams.n_words, 1), mask=grams.n_words == 0)
+        return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "n_words": grams.n_words, "score": means})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, f"doc_id {kind}, n_words long, score double")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How expected the words of every document are, given all documents."""
+    """How expected the words of every document are, given all other documents."""
     return score_texts(read_table(spark, tables_dir, "documents"))

@@ -17,19 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.llm.word_hashes import SPREAD, WordHashes, mix
+
 TERM_WORDS = 5
 SAMPLES = 128
 DIGITS = 4
 # Draws are looked up in tables of this many cells; each term has a cell of its own for every sample.
 CELL_BITS = 16
 TERMS_AT_ONCE = 2048
-KNOWN_WORDS = 500_000
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
-MIXED = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,28 +47,12 @@ R, LOG_C, B, LOG_ONCE = _draws()
 SAMPLE = np.arange(SAMPLES, dtype=np.uint32)[:, None]
 
 
-class _WordHashes(dict):
-    """The hash of each word, remembered for a bounded number of words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * MIXED
-    values = (values ^ (values >> np.uint64(32))) * MIXED
-    return values ^ (values >> np.uint64(32))
-
-
-def weighted_terms(text: str | None, hashes: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+def weighted_terms(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a text's terms in ascending order, and how often each occurs."""
     words = (text or "").encode().split()
     if 0 < len(words) < TERM_WORDS:
         words = [b" ".join(words)]
-    terms = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    terms = hashes.of(words)
     if len(terms) >= TERM_WORDS:
         places, joined = len(terms) - TERM_WORDS + 1, np.uint64(0)
         for k in range(TERM_WORDS):
@@ -119,7 +101,7 @@ class Fingerprinter:
     """Fingerprints texts one by one, for use within a task: four hexadecimal digits for each sample."""
 
     def __init__(self) -> None:
-        self._hashes = _WordHashes()
+        self._hashes = WordHashes()
 
     def __call__(self, text: str | None) -> str:
         return choose(*weighted_terms(text, self._hashes)).tobytes().hex()
