@@ -11,13 +11,21 @@ from tests.compare import assert_same_rows
 from tests.conftest import duck
 from tests.rows import frame
 from tidemark import contracts
+from tidemark.operators.market_index import MARKET_INDEX_SQL, market_index, market_index_from_tables
 from tidemark.operators.market_share import MARKET_SHARE_ROLLUP_SQL, market_share_rollup, market_share_rollup_from_tables
 from tidemark.operators.quoting_sessions import QUOTING_SESSIONS_SQL, quoting_sessions, quoting_sessions_from_tables
 from tidemark.operators.watchlist_suggestions import watchlist_suggestions, watchlist_suggestions_from_tables
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job, sql", [(market_share_rollup_from_tables, MARKET_SHARE_ROLLUP_SQL), (quoting_sessions_from_tables, QUOTING_SESSIONS_SQL)])
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (market_share_rollup_from_tables, MARKET_SHARE_ROLLUP_SQL),
+        (quoting_sessions_from_tables, QUOTING_SESSIONS_SQL),
+        (market_index_from_tables, MARKET_INDEX_SQL),
+    ],
+)
 def test_match_sql_statements(spark, data_dir, dataset, job, sql):
     assert_same_rows(job(spark, f"{data_dir}/{dataset}"), duck(f"{data_dir}/{dataset}"), sql)
 
@@ -31,6 +39,17 @@ def test_a_nameless_asset_is_not_a_total(spark):
     assert found["all", None, None, None, True] == (5.0, 100.0) and len(found) == 3 + 2 + 3 + 2 + 3 + 1
 
 
+def test_assets_join_and_leave_the_index_without_a_jump(spark):
+    def day(n: int, hour: int = 5) -> dt.datetime:
+        return dt.datetime(2026, 3, n, hour)
+
+    rows = [("a", day(1), 10, 100), ("b", day(1), 1, 300), ("a", day(2), 99, 1), ("a", day(2, 6), 20, 900), ("b", day(2), 1, 100), ("new", day(2), 1e6, 1e9), ("b", day(5), 7, 7)]
+    rows += [("a", day(2, 7), -1, 5), ("a", day(2, 8), float("inf"), 5), (None, day(2), 1, 1)]
+    table = frame(spark, contracts.SILVER_QUOTES, [dict(zip(("coin", "last_updated", "current_price", "market_cap"), (c, t, float(p), float(m)))) for c, t, p, m in rows])
+    found = [(r["date"][-2:], r["members"], round(r["return_pct"], 9), round(r["index_value"], 9)) for r in market_index(table).orderBy("date").collect()]
+    assert found == [("01", 0, 0.0, 100.0), ("02", 2, 25.0, 125.0), ("03", 0, 0.0, 125.0), ("04", 0, 0.0, 125.0), ("05", 0, 0.0, 125.0)]
+
+
 def test_a_pause_of_exactly_two_hours_goes_on(spark):
     start = dt.datetime(2026, 3, 1, 1)
     times = [0, 7_200_000, 7_200_001, 14_400_002, 14_400_002, 90_000_000]

@@ -5,6 +5,7 @@ Every path is a table folder; ``spark.checkpoint.dir`` must name a shared folder
     python -m tidemark silver --bronze B --silver S
     python -m tidemark backfill --bronze B --silver S --first 2026-03-01 --last 2026-03-07
     python -m tidemark fetch --watchlist W --base-url URL --responses R --run-id 42
+    python -m tidemark hour --watchlist W --base-url URL --root R --run-id 42
     python -m tidemark bronze-markets --responses R --run-log L --bronze B --run-id 42
     python -m tidemark bronze-catalog --responses R --run-log L --catalog C --run-id 43
     python -m tidemark silver-catalog --catalog C --silver S --date 2026-03-05 --hour 07
@@ -16,12 +17,14 @@ from __future__ import annotations
 
 import argparse
 import json
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import contracts
 from tidemark.plans.bronze import bronze_catalog_refresh, bronze_markets_load, silver_catalog_refresh
+from tidemark.plans.hourly_run import HourlyRunTables, fetch_and_run
 from tidemark.plans.silver_markets import publish_silver_markets, silver_markets_backfill
 from tidemark.session import apply_cluster_conf, prepare_session, read_stored
 from tidemark.sinks.writes import compact_partitions, publish_version
@@ -75,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     f.add_argument("--responses", required=True)
     f.add_argument("--run-id", type=int, required=True)
 
+    h = sub.add_parser("hour", help="request the catalog and the watched quotes, and load both through bronze into silver")
+    h.add_argument("--watchlist", required=True)
+    h.add_argument("--base-url", required=True)
+    h.add_argument("--root", required=True, help="folder for the answers, all tables and the run log")
+    h.add_argument("--run-id", type=int, required=True)
+
     st = sub.add_parser("stream-silver", help="stream newly landed bronze quotes into silver")
     st.add_argument("--landing", required=True)
     st.add_argument("--root", required=True, help="folder for the bronze store, silver, quarantine and checkpoint")
@@ -118,6 +127,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
         requests = market_requests(read(args.watchlist), args.run_id)
         land_responses(requests, HttpTransport(args.base_url), args.responses)
         return {"answers": read(args.responses).where(F.col("run_id") == args.run_id).count()}
+    if args.job == "hour":
+        root = args.root.rstrip("/")
+        tables = HourlyRunTables(*(f"{root}/{name}" for name in ("bronze_catalog", "silver_catalog", "bronze_quotes", "silver_quotes", "run_log")))
+        now = datetime.now(timezone.utc)
+        report = fetch_and_run(spark, read(args.watchlist), HttpTransport(args.base_url), args.run_id, now, f"{root}/responses", tables)
+        return {row["step"]: row["rows"] for row in report.collect()}
     if args.job == "stream-silver":
         root = args.root.rstrip("/")
         paths = SilverStreamPaths(f"{root}/bronze", f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint")

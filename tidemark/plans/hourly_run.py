@@ -16,6 +16,7 @@ one row per step with the rows it wrote.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tidemark.plans.bronze import bronze_catalog_refresh, bronze_markets_load, s
 from tidemark.plans.silver_markets import publish_silver_markets
 from tidemark.sinks.storage import path_exists
 from tidemark.sinks.writes import write_table
+from tidemark.sources.rest import Transport, catalog_request, land_responses, market_requests
 from tidemark.sources.tables import table_scan
 from tidemark.session import prepare_session
 
@@ -68,6 +70,21 @@ def spacing_since_last_run(
     return earlier.agg(label.alias("label")).first()["label"]
 
 
+def fetch_and_run(
+    spark: SparkSession, watchlist: DataFrame, transport: Transport, run_id: int, run_ts: datetime, responses_path: str, tables: HourlyRunTables
+) -> DataFrame:
+    """Request the asset catalog and the watched assets' quotes, land the answers, and run the hourly job on them.
+
+    A run that is too soon after the last one sends nothing.
+    """
+    if spacing_since_last_run(spark, tables.run_log, run_ts, run_id) == "too_soon":
+        return spark.createDataFrame([("skipped_too_soon", tables.run_log, 0)], REPORT)
+    requests = catalog_request(spark, run_id).union(market_requests(watchlist, run_id))
+    land_responses(requests, transport, responses_path)
+    responses = spark.read.parquet(responses_path).where(F.col("run_id") == int(run_id))
+    return hourly_run(spark, responses, run_id, run_id, run_ts, tables)
+
+
 def hourly_run(
     spark: SparkSession,
     responses: DataFrame,
@@ -84,7 +101,7 @@ def hourly_run(
     spacing = spacing_since_last_run(spark, tables.run_log, run_ts, markets_run) if enforce_spacing else "unchecked"
     if spacing == "too_soon":
         return spark.createDataFrame([("skipped_too_soon", tables.run_log, 0)], REPORT)
-    runs = spark.createDataFrame([(int(markets_run),), (int(catalog_run),)], "run_id long")
+    runs = spark.createDataFrame([(run,) for run in {int(markets_run), int(catalog_run)}], "run_id long")
     run_times = runs.select("run_id", F.lit(run_ts).cast("timestamp").alias("run_ts"), F.lit(None).cast("string").alias("job_name"))
     date, hour = run_ts.strftime("%Y-%m-%d"), run_ts.strftime("%H")
     report = [("gap_since_last_run", tables.run_log, 0)] if spacing == "gap" else []
