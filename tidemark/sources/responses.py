@@ -34,10 +34,10 @@ def json_shape(body: Column | str = "body") -> Column:
     reading the body as the first element of a list whose second is known.
     """
     body = F.col(body) if isinstance(body, str) else body
-    second = F.get_json_object(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')), "$[1]")
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')))
     first_char = F.regexp_extract(body, r"^\s*(\S)", 1)
     shape = F.when(first_char == "[", "array").when(first_char == "{", "object").otherwise("value")
-    return F.when((second == END_OF_BODY) & F.try_parse_json(body).isNotNull(), shape)
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == END_OF_BODY, shape)
 
 
 def is_json_array(body: Column | str = "body") -> Column:
@@ -55,15 +55,26 @@ def successful(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where((F.col("endpoint") == F.lit(endpoint)) & (F.col("status") == 200))
 
 
+def _array_elements(body: Column, element: T.StructType) -> Column:
+    """The elements of a body that is a complete JSON array; null for any other text.
+
+    The body is read as a field of an object whose last field is known, so one pass both
+    checks and parses it. It is put in a list for the same reason: Spark would otherwise
+    parse it once for each field that is taken.
+    """
+    whole = F.concat(F.lit('{"body":'), body, F.lit(f',"{END_OF_BODY}":true}}'))
+    schema = T.StructType([T.StructField("body", T.ArrayType(element)), T.StructField(END_OF_BODY, T.BooleanType())])
+    parsed = F.array(F.from_json(whole, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}))
+    return F.get(F.transform(F.filter(parsed, lambda p: p[END_OF_BODY]), lambda p: p["body"]), F.lit(0))
+
+
 def explode_array_body(responses: DataFrame, element: T.StructType, keep=("request_id", "attempt")) -> DataFrame:
     """One row per element of each array body, with its 0-based ``pos`` and fields by name.
 
     A field absent from an element, JSON null, or of the wrong type gives null; the other
     fields of the element are kept. Nested objects declared as text keep their JSON text.
     """
-    parsed = responses.where(is_json_array("body")).select(
-        *keep, F.posexplode(F.from_json("body", T.ArrayType(element))).alias("pos", "_rec")
-    )
+    parsed = responses.select(*keep, F.posexplode(_array_elements(F.col("body"), element)).alias("pos", "_rec"))
     return parsed.select(*keep, F.col("pos").cast("int").alias("pos"), *[F.col(f"_rec.{f.name}").alias(f.name) for f in element.fields])
 
 
