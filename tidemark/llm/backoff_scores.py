@@ -30,9 +30,10 @@ from tidemark.llm.word_hashes import SPREAD, WordHashes, mix
 from tidemark.session import landed, read_table
 
 PENALTY = 0.4
-BLOCK_BYTES = 6 << 20
-# N-grams are known by hashes of so many bits; of a trillion different ones, one in 70,000 shares its key.
-KEY_BITS = 56
+BLOCK_BYTES = 3 << 20
+# N-grams are known by hashes with so many bits more than it takes to count all words. However large the
+# corpus is, about one n-gram in twenty thousand shares its key with another.
+SPARE_BITS = 16
 ANSWERS = "block long, part int, keys binary, counts binary"
 
 
@@ -84,7 +85,7 @@ class Grams:
     """The n-grams of a block's texts. ``at[k]`` has, for every word, the place of the (k + 1)-gram that
     ends there among all different ``keys`` of the block, or -1 where the text has not enough words yet."""
 
-    def __init__(self, texts: bytes, sizes: list[int], order: int) -> None:
+    def __init__(self, texts: bytes, sizes: list[int], order: int, key_bits: int) -> None:
         hashes, data, ends = WordHashes(), zstandard.decompress(texts), np.cumsum(sizes)
         own = [hashes.of(words_of(data[end - size : end])) for size, end in zip(sizes, ends.tolist())]
         self.n_words = np.array([len(words) for words in own], np.int64)
@@ -95,7 +96,7 @@ class Grams:
         for k in range(order):
             # The hash of a longer n-gram continues that of its first words.
             joined = mix(np.concatenate([np.zeros(min(k, 1), np.uint64), joined[: len(words) - min(k, 1)]]) * SPREAD + words + np.uint64(k))
-            keys.append(joined[place >= k] >> np.uint64(64 - KEY_BITS))
+            keys.append(joined[place >= k] >> np.uint64(64 - key_bits))
         self.keys, places, self.times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
         self.at = np.full((order, len(words)), -1)
         for k, own_places in enumerate(np.split(places, np.cumsum([len(own) for own in keys])[:-1])):
@@ -108,12 +109,12 @@ class Grams:
         return np.where(self.at < 0, 0, totals[self.at] - times[places].reshape(self.at.shape))
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], order: int, key_bits: int, parts: int) -> Iterator[pa.RecordBatch]:
     """What each block has to say about each range of keys."""
-    edges = np.array([(p << KEY_BITS) // parts for p in range(1, parts)], np.uint64)
+    edges = np.array([(p << key_bits) // parts for p in range(1, parts)], np.uint64)
     for batch in batches:
         for block, sizes, texts in zip(*(batch[c].to_pylist() for c in ("block", "sizes", "texts"))):
-            grams = Grams(texts, sizes, order)
+            grams = Grams(texts, sizes, order, key_bits)
             cuts = np.searchsorted(grams.keys, edges)
             keys = [pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(grams.keys, cuts)]
             counts = [pack(own) for own in np.split(grams.times, cuts)]
@@ -149,7 +150,7 @@ def _log_scores(seen: np.ndarray, at: np.ndarray, n_words: float) -> np.ndarray:
     return np.log(score) + np.log(PENALTY) * (longest - used)
 
 
-def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
     """(doc_id, n_words, score): the mean natural log score per word of every document.
 
     ``order`` is the length of the longest n-gram; a word's context has one word less.
@@ -158,11 +159,12 @@ def score_texts(docs: DataFrame, order: int = 2) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = pack_blocks(docs)
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    asked = blocks.select("block", "sizes", "texts").mapInArrow(lambda batches: _ask(batches, order, parts), ANSWERS)
+    key_bits = min(64, n_words.bit_length() + SPARE_BITS)
+    asked = blocks.select("block", "sizes", "texts").mapInArrow(lambda batches: _ask(batches, order, key_bits, parts), ANSWERS)
     totals = asked.repartitionById(parts, "part").mapInArrow(_add_up, "block long, part int, totals binary")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams(block["texts"][0].as_py(), block["sizes"][0].as_py(), order)
+        grams = Grams(block["texts"][0].as_py(), block["sizes"][0].as_py(), order, key_bits)
         told = np.concatenate([unpack(t.as_py()) for t in answers.sort_by("part")["totals"]]).astype(np.int64)
         words = _log_scores(grams.elsewhere(told), grams.at, n_words) if len(grams.owner) else np.zeros(0)
         sums = np.bincount(grams.owner, words, len(grams.n_words))
