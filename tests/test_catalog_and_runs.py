@@ -7,6 +7,7 @@ import datetime as dt
 from tidemark import contracts
 from tidemark.operators.audits import catalog_snapshot_diff, run_cadence_audit
 from tidemark.operators.catalog import clean_catalog, latest_catalog_snapshot
+from tidemark.operators.catalog_history import quotes_with_catalog
 from tests.rows import frame
 
 
@@ -63,3 +64,20 @@ def test_run_cadence_labels(spark):
     rows.append({"run_id": 99, "job_name": "catalog_full", "run_ts": t0})
     labels = {r["run_id"]: r["label"] for r in run_cadence_audit(frame(spark, contracts.RUN_LOG, rows)).collect()}
     assert labels == {0: "first", 1: "too_soon", 2: "on_time", 3: "on_time", 4: "gap", 5: "gap", 99: "first"}
+
+
+def test_cleaning_a_catalog_without_arrival_order_does_not_depend_on_files(spark):
+    names = ("date", "hour", "id", "symbol", "name")
+    rows = [("d", "01", "a", s, n) for s, n in (("z", "A"), ("b", None), ("b", "C"), (None, "D"))]
+    for order in (rows, rows[::-1]):
+        table = frame(spark, contracts.BRONZE_CATALOG, [dict(zip(names, r)) for r in order]).drop("_seq").repartition(3)
+        assert [(r["symbol"], r["name"]) for r in clean_catalog(table).collect()] == [("b", "C")]
+
+
+def test_quotes_find_entries_from_earlier_months(spark):
+    listed = [("2026-01-05 01:00:00", "old"), ("2026-01-20 01:00:00", "new"), ("2026-06-01 00:00:00", "late"), ("2027-01-01 00:00:00", "future")]
+    catalog = frame(spark, contracts.BRONZE_CATALOG, [{"_seq": n, "id": "a", "symbol": s, "name": s, "timestamp": t} for n, (t, s) in enumerate(listed)])
+    times = [dt.datetime(2026, *t) for t in ((1, 1), (1, 5, 1), (1, 20), (4, 30), (5, 31, 23), (6, 1), (9, 9))] + [None]
+    quotes = frame(spark, contracts.SILVER_QUOTES, [{"id": "a", "last_updated": t} for t in times])
+    found = {r["last_updated"]: r["catalog_symbol"] for r in quotes_with_catalog(quotes, catalog).collect()}
+    assert [found[t] for t in times] == [None, "old", "old", "new", "new", "late", "late", None]

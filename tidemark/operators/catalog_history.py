@@ -32,19 +32,23 @@ def catalog_history(catalog: DataFrame) -> DataFrame:
 def quotes_with_catalog(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every quote with the catalog entry of its asset that was the latest at the quote's time.
 
-    An entry holds until the asset's next one, so a quote meets one entry at most. Quotes are
-    joined by asset; a much-quoted asset's rows are split by adaptive execution.
+    An entry holds until the asset's next one, so one entry at most fits a quote. Every entry is put into
+    each month in which it held, and quotes are joined by asset and month: a quote is compared with
+    one month's entries, however long the history is, and a much-quoted asset is spread over its months.
     """
     listed = catalog.withColumn("_from", parse_utc_timestamp("timestamp")).where("_from is not null and id is not null")
     first = keep_first(listed, ["id", "_from"], [F.col("_seq")])
     until = F.lead("_from").over(Window.partitionBy("id").orderBy("_from"))
-    entries = first.select(
-        F.col("id").alias("_id"), "_from", until.alias("_until"),
+    newest = F.timestamp_micros(F.lit(quotes.agg(F.unix_micros(F.max("last_updated"))).first()[0]).cast("long"))
+    held_until = F.least(F.coalesce("_until", newest), newest)
+    months = F.sequence(F.trunc("_from", "month"), F.trunc(held_until, "month"), F.expr("INTERVAL 1 MONTH"))
+    entries = first.withColumn("_until", until).where(F.col("_from") <= newest).select(
+        F.col("id").alias("_id"), "_from", "_until", F.explode(months).alias("_month"),
         F.col("symbol").alias("catalog_symbol"), F.col("name").alias("catalog_name"), F.col("timestamp").alias("listed_at"),
     )
     time = F.col("last_updated")
-    held = (F.col("id") == F.col("_id")) & (time >= F.col("_from")) & (F.col("_until").isNull() | (time < F.col("_until")))
-    return quotes.join(entries, held, "left").drop("_id", "_from", "_until")
+    held = (F.col("id") == F.col("_id")) & (F.trunc(time, "month") == F.col("_month")) & (time >= F.col("_from")) & (F.col("_until").isNull() | (time < F.col("_until")))
+    return quotes.join(entries, held, "left").drop("_id", "_from", "_until", "_month")
 
 
 def catalog_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

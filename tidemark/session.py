@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import contracts
+from tidemark.sinks.storage import modified_at
+
+# The columns of tables that were read before, with the time of their last change.
+_SCHEMAS: dict[str, tuple[int, T.StructType]] = {}
+MOST_SCHEMAS = 1000
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -56,6 +61,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns that the files at ``path`` have. They are looked up again only once the table has changed.
+
+    Stores that keep no times for folders are always asked.
+    """
+    changed, seen = modified_at(spark, path), _SCHEMAS.get(path)
+    if changed and seen and seen[0] == changed:
+        return seen[1]
+    schema = spark.read.parquet(path).schema
+    if len(_SCHEMAS) >= MOST_SCHEMAS:
+        _SCHEMAS.clear()
+    _SCHEMAS[path] = changed, schema
+    return schema
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
     """A stored table with the columns it really has, in the types ``schema`` declares for them.
 
@@ -63,11 +83,11 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None) ->
     show an absent column as nulls and hide one that was added, so no check could notice.
     """
     prepare_session(spark)
-    stored = spark.read.parquet(path)
+    stored = stored_schema(spark, path)
     if schema is None:
-        return stored
+        return spark.read.schema(stored).parquet(path)
     declared = {f.name: f for f in schema.fields}
-    fields = [declared.get(f.name, f) for f in stored.schema.fields]
+    fields = [declared.get(f.name, f) for f in stored.fields]
     return spark.read.schema(T.StructType(fields)).parquet(path).select(*(F.col(f"`{f.name}`") for f in fields))
 
 

@@ -16,6 +16,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file or folder last changed, in milliseconds; 0 if the store does not know."""
+    fs, p = _fs_path(spark, path)
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else 0
+
+
 def path_of_uri(spark: SparkSession, uri: str) -> str:
     """The path that a URI such as Spark's ``_metadata.file_path`` (percent-encoded) names."""
     jvm = spark.sparkContext._jvm
