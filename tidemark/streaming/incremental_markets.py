@@ -89,7 +89,7 @@ def process_quotes_batch(
     rows = finish_silver_rows(candidates, means)
     merge_upsert(
         spark, rows, paths.silver, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, layout,
-        check_partitions=False,
+        check_partitions=False, keep_copies=False,  # a batch that stopped is run again
     )
 
 
