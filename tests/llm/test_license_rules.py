@@ -105,3 +105,35 @@ version 2.1 of the License, or (at your option) any later version."""
 def test_spdx_lines_name_their_licences(spark):
     texts = ["/* SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0 */", "# SPDX-License-Identifier: (MIT OR apache-2.0)\nimport os", "SPDX-License-Identifier: NONE", "<!-- SPDX-License-Identifier: EUPL-1.2-->"]
     assert found(spark, *texts) == {(0, "GPL-2.0-or-later", 1), (1, "MIT", 1), (1, "Apache-2.0", 1), (3, "EUPL-1.2", 1)}
+
+
+FOUNDATION_HEADER = """\
+# Licensed to an example foundation under one
+# or more contributor license agreements.  See the NOTICE file
+# distributed with this work for additional information
+# regarding copyright ownership.  The foundation licenses this file
+# to you under the Apache License, Version 2.0 (the
+# "License"); you may not use this file except in compliance
+# with the License.  You may obtain a copy of the License at
+"""
+
+ECLIPSE_HEADER = """\
+/********************************************************************************
+ * Copyright (c) 2020 Example Authors
+ *
+ * This program and the accompanying materials are made available under the
+ * terms of the Eclipse Public License 2.0 which is available at
+ * https://www.eclipse.org/legal/epl-2.0/
+ *
+ * Contributors: someone
+ ********************************************************************************/
+"""
+
+
+def test_notices_that_end_a_longer_sentence(spark):
+    copyright_above = MIT_COMMENT.replace("Example Authors\n *\n", "Example Authors\n")
+    assert copyright_above != MIT_COMMENT
+    go = "// Copyright 2020 The Example Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\n\npackage x"
+    texts = [FOUNDATION_HEADER, copyright_above, copyright_above.replace(" *", ""), go, ECLIPSE_HEADER, MIT.replace("Permission", "Copyright 2020 by someone\nPermission", 1)]
+    wanted = ["Apache-2.0", "MIT", "MIT", "BSD-3-Clause", "EPL-2.0", "MIT"]
+    assert found(spark, *texts) == {(i, licence, 1) for i, licence in enumerate(wanted)}

@@ -1,7 +1,8 @@
 """Licence detection by sentences: known sentences become identifiers, and rules match their order.
 
 A text is cut into sentences and into lines, each is reduced to its letters and digits, and the
-known ones are kept. The licence texts are cut in the same way. A licence is found where the
+known ones are kept, also where they end a longer one, as after a line on copyright. The licence texts
+are cut in the same way. A licence is found where the
 sentences of one of its rules follow each other in the text, with no other known sentence between
 them. Lines with an SPDX licence expression name their licences themselves.
 
@@ -44,6 +45,8 @@ SENTENCES = {
         "to permit persons to whom the Software is furnished to do so."
     ),
     "apache-licensed-long": 'Licensed under the Apache License, Version 2.0 (the "License");',
+    "apache-licenses-you": 'licenses this file to you under the Apache License, Version 2.0 (the "License");',
+    "apache-licenses-it": 'licenses this file under the Apache License, Version 2.0 (the "License");',
     "apache-compliance": "you may not use this file except in compliance with the License.",
     "apache-terms": (
         '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 '
@@ -110,6 +113,20 @@ SENTENCES = {
         "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software "
         "is furnished to do so, all subject to the following:"
     ),
+    "epl2-notice": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+        "available at https://www.eclipse.org/legal/epl-2.0/"
+    ),
+    "epl2-notice-v": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is "
+        "available at http://www.eclipse.org/legal/epl-2.0."
+    ),
+    "epl1-notice": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which "
+        "accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"
+    ),
+    "bsd-style": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "mit-style": "Use of this source code is governed by an MIT-style license that can be found in the LICENSE file.",
     "cc0-waived": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     "cc0-title": "CC0 1.0 Universal",
 }
@@ -120,6 +137,8 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice-next"]),
     ("MIT-0", ["mit0-grant"]),
     ("Apache-2.0", ["apache-licensed-long", "apache-compliance"]),
+    ("Apache-2.0", ["apache-licenses-you", "apache-compliance"]),
+    ("Apache-2.0", ["apache-licenses-it", "apache-compliance"]),
     ("Apache-2.0", ["apache-terms"]),
     ("Apache-2.0", ["apache-terms", "apache-licensed-long", "apache-compliance"]),
     ("MPL-2.0", ["mpl2-notice"]),
@@ -134,6 +153,12 @@ RULES = [
     ("Unlicense", ["unlicense-released"]),
     ("Zlib", ["zlib-grant"]),
     ("BSL-1.0", ["boost-grant"]),
+    ("EPL-2.0", ["epl2-notice"]),
+    ("EPL-2.0", ["epl2-notice-v"]),
+    ("EPL-1.0", ["epl1-notice"]),
+    # The file that such a notice points to customarily holds the licence with three clauses.
+    ("BSD-3-Clause", ["bsd-style"]),
+    ("MIT", ["mit-style"]),
     ("CC0-1.0", ["cc0-waived"]),
     ("CC0-1.0", ["cc0-title"]),
 ]
@@ -232,6 +257,12 @@ def sentences_of(text: str) -> list[str]:
 
 
 KNOWN = {sentence for text in SENTENCES.values() for sentence in sentences_of(text)}
+# Known sentences by their last words. Short ones, such as titles, say nothing at the end of another.
+LEAST_WORDS, LAST_WORDS = 8, 3
+BY_END: dict[str, list[str]] = {}
+for _sentence in sorted(KNOWN, key=len, reverse=True):
+    if len(_sentence.split()) >= LEAST_WORDS:
+        BY_END.setdefault(" ".join(_sentence.split()[-LAST_WORDS:]), []).append(_sentence)
 NOTICE = re.compile(
     r"(?:(?:this|the|all) (?:\w+ ){1,3}(?:is|are) )?(?:licensed|released|distributed|available) under (?:the |an? )?"
     r"(.+?)(?: license)?(?: see (?:the )?license\b.*)?"
@@ -242,9 +273,12 @@ SPDX_NAMES = {licence.lower(): licence for licence in [*(licence for licence, _
 
 
 def identifier(sentence: str) -> str | None:
-    """A known sentence itself, or the licence that a one-line notice names."""
+    """The known sentence that this one is or ends with, or the licence that a one-line notice names."""
     if sentence in KNOWN:
         return sentence
+    for ending in BY_END.get(" ".join(sentence.rsplit(" ", LAST_WORDS)[-LAST_WORDS:]), ()):
+        if sentence.endswith(f" {ending}"):
+            return ending
     notice = NOTICE.fullmatch(sentence) if " under " in sentence else None
     return NAMED.get(notice[1]) if notice else None
 
