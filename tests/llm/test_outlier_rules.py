@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from tests.llm.documents import documents, odd_rows, sentence
-from tidemark.llm.outlier_rules import judge_texts
+from tidemark.llm.outlier_rules import SIZE, SMALLEST_SPREAD, SUBSET, estimate_groups, judge_texts
 from tidemark.llm.text_stats import count_text
 
 
@@ -42,3 +44,44 @@ def test_odd_rows_have_defined_verdicts(spark):
     assert verdicts[3] == verdicts[4] == verdicts[5] == (0, True, False)
     assert verdicts[2] == (40, False, True)
     assert judge_texts(documents(spark, [])).count() == 0
+
+
+def plain_least_determinant(x: np.ndarray, rng: np.random.Generator) -> float:
+    """The smallest log determinant that many random starts lead to."""
+    best = np.inf
+    for _ in range(150):
+        chosen = x[rng.choice(len(x), SIZE + 1, replace=False)]
+        for _ in range(25):
+            covariance = np.cov(chosen.T, bias=True) + np.eye(SIZE) * SMALLEST_SPREAD**2
+            away = x - chosen.mean(axis=0)
+            distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away)
+            chosen = x[distance <= np.sort(distance)[int(np.ceil(SUBSET * len(x))) - 1]]
+        best = min(best, np.linalg.slogdet(np.cov(chosen.T, bias=True) + np.eye(SIZE) * SMALLEST_SPREAD**2)[1])
+    return best
+
+
+def test_estimates_come_close_to_the_smallest_determinant(spark):
+    rng = np.random.default_rng(91)
+    groups = {}
+    for n in range(6):
+        mixing, junk = rng.normal(size=(SIZE, SIZE)), rng.normal(size=SIZE) * 12
+        groups[f"g{n}"] = np.concatenate([rng.normal(size=(160, SIZE)) @ mixing, rng.normal(size=(40, SIZE)) * 0.3 + junk])
+    rows = [([name, None, "source"], row.tolist()) for name, x in groups.items() for row in x]
+    found = estimate_groups(spark.createDataFrame(rows, "peers array<string>, x array<double>")).collect()
+    assert len(found) == len(groups)
+    for row in found:
+        x = groups[row["peers"][0]]
+        assert row["log_determinant"] <= plain_least_determinant(x, rng) + 0.1
+        # The centre is that of the ordinary texts, whatever the junk does.
+        assert np.abs(np.array(row["center"]) - x[:160].mean(axis=0)).max() < 1
+
+
+def test_a_null_source_is_not_the_group_of_small_sources(spark):
+    rng = random.Random(92)
+    rows = [(i, sentence(rng), "en", None) for i in range(60)] + [(100 + i, sentence(rng).upper(), "en", "tiny") for i in range(10)]
+    rows += [(200 + i, sentence(rng), "de", "a") for i in range(20)]
+    peers = {row.doc_id: row.peers for row in judge_texts(documents(spark, rows)).select("doc_id", "peers").collect()}
+    assert {tuple(peers[i]) for i in range(60)} == {("en", None, "source")}
+    assert {tuple(peers[row[0]]) for row in rows[60:]} == {(None, None, "all")}
+    distances = judge_texts(documents(spark, rows)).where("lang = 'de'").select("distance", "kept").collect()
+    assert all(r["distance"] is not None and r["kept"] for r in distances)

@@ -4,12 +4,15 @@ Peers are the texts of the same language and source. Each text becomes a vector
 statistics, and the centre and covariance of a group are estimated from the three quarters of its
 texts that lie closest together (the minimum-covariance-determinant estimate), so junk cannot
 shift them. A text whose Mahalanobis distance from its group's centre is too large is rejected.
-The estimates are refined by passes over all texts in which a group is only ever summed up.
+Each group starts from its medians and from a few small draws of its texts. All starts are refined
+side by side, and the one whose covariance has the smallest determinant is refined to the end. These
+are passes over all texts in which a group is only ever summed up.
 
 Defined results: a null text has no words and fails the base rules; null languages and sources
 are groups like others; groups below ``min_rows`` texts share the estimate of the small groups
-of their language, and if that is still too small only the base rules decide. Equal texts of a
-group get equal results. Only doc_id, text, lang and source are read.
+of their language, and if these are still too few, the estimate over all texts. Below ``min_rows``
+texts in all, only the base rules decide. Equal texts of a group get equal results. Only doc_id,
+text, lang and source are read.
 """
 
 from __future__ import annotations
@@ -38,7 +41,8 @@ PRIOR_WORDS, PRIOR_WORD_CHARS, PRIOR_MARKS = 50, 5.0, 0.12
 SMALLEST_SPREAD = 0.05
 # The customary cutoff: the root of the chi-squared distribution's 0.975 quantile.
 MAX_DISTANCE = 3.58
-REFINEMENTS = 5
+# Draws of texts to start from besides the medians, and the refinements before and after the best is chosen.
+DRAWS, FIRST_REFINEMENTS, REFINEMENTS = 3, 2, 4
 
 
 def text_counts(text: Column) -> Column:
@@ -66,7 +70,9 @@ def statistics() -> list[Column]:
 
 
 SIZE = 5
-ESTIMATE = "peers array<string>, center array<double>, precision array<double>"
+ESTIMATE = "peers array<string>, start int, center array<double>, precision array<double>, log_determinant double"
+# Groups are (language, source, level), so that a null source cannot be taken for a group of small sources.
+EVERYONE = (None, None, "all")
 
 
 def _square_distance() -> Column:
@@ -79,41 +85,80 @@ def _moments() -> list[Column]:
     return [F.array(*map(F.avg, x)).alias("center"), F.array(*(F.avg(a * b) for a in x for b in x)).alias("products")]
 
 
+def _estimate(center: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Centre, inverse covariance and log determinant from mean values and mean products, with a least spread."""
+    covariance = np.reshape(products, (SIZE, SIZE)) - np.outer(center, center) + np.eye(SIZE) * SMALLEST_SPREAD**2
+    return center, np.linalg.inv(covariance).ravel(), float(np.linalg.slogdet(covariance)[1])
+
+
 def _estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance from mean values and mean products, with a least spread."""
     for groups in batches:
-        precision = []
-        for center, products in zip(groups["center"], groups["products"]):
-            covariance = np.reshape(products, (SIZE, SIZE)) - np.outer(center, center)
-            precision.append(np.linalg.inv(covariance + np.eye(SIZE) * SMALLEST_SPREAD**2).ravel())
-        yield pd.DataFrame({"peers": groups["peers"], "center": groups["center"], "precision": precision})
+        rows = [(g.peers, g.start, *_estimate(g.center, g.products)) for g in groups.itertuples()]
+        yield pd.DataFrame(rows, columns=["peers", "start", "center", "precision", "log_determinant"])
+
+
+def _starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One start from the medians with equal spreads, and one from each draw of texts."""
+    for groups in batches:
+        rows = []
+        for group in groups.itertuples():
+            rows.append((group.peers, 0, group.medians, np.eye(SIZE).ravel(), 0.0))
+            for number, drawn in enumerate(np.split(np.stack(group.drawn), DRAWS), 1):
+                rows.append((group.peers, number, *_estimate(drawn.mean(axis=0), drawn.T @ drawn / len(drawn))))
+        yield pd.DataFrame(rows, columns=["peers", "start", "center", "precision", "log_determinant"])
+
+
+def _refine(texts: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Estimate again from the three quarters of each group that each estimate has closest."""
+    keys = ["peers", "start"]
+    measured = texts.join(broadcast_if_small(estimates), "peers").select(*keys, "x", _square_distance().alias("d2"))
+    reach = measured.groupBy(*keys).agg(F.percentile_approx("d2", SUBSET).alias("reach")).checkpoint()
+    closest = measured.join(broadcast_if_small(reach), keys).where("d2 <= reach")
+    return closest.groupBy(*keys).agg(*_moments()).mapInPandas(_estimates, ESTIMATE).checkpoint()
 
 
 def estimate_groups(texts: DataFrame) -> DataFrame:
-    """(peers, center, precision, reach) for every group of ``texts`` (peers, x).
+    """(peers, center, precision, log_determinant, reach) for every group of ``texts`` (peers, x).
 
-    Starts from the medians and refines: measure all texts, take the closest three quarters of
-    each group, and estimate again from those. ``reach`` is the square distance that they span.
+    ``reach`` is the square distance that the closest three quarters of the group span.
     """
     medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(SIZE)))
-    start = F.array(*(F.lit(float(i == j)) for i in range(SIZE) for j in range(SIZE)))
-    estimates = texts.groupBy("peers").agg(medians.alias("center")).withColumn("precision", start).checkpoint()
+    # The text with the smallest of some hash is a random one; a draw has one text more than there are statistics.
+    drawn = F.array(*(F.min_by("x", F.xxhash64("x", F.lit(k))) for k in range(DRAWS * (SIZE + 1))))
+    starts = texts.groupBy("peers").agg(medians.alias("medians"), drawn.alias("drawn"))
+    estimates = starts.mapInPandas(_starts, ESTIMATE).checkpoint()
+    for _ in range(FIRST_REFINEMENTS):
+        estimates = _refine(texts, estimates)
+    best = F.min_by(F.struct("start", "center", "precision", "log_determinant"), F.struct("log_determinant", "start"))
+    estimates = estimates.groupBy("peers").agg(best.alias("best")).select("peers", "best.*")
     for _ in range(REFINEMENTS):
-        measured = texts.join(broadcast_if_small(estimates), "peers").select("peers", "x", _square_distance().alias("d2"))
-        reach = measured.groupBy("peers").agg(F.percentile_approx("d2", SUBSET).alias("reach")).checkpoint()
-        closest = measured.join(broadcast_if_small(reach), "peers").where("d2 <= reach")
-        estimates = closest.groupBy("peers").agg(*_moments()).mapInPandas(_estimates, ESTIMATE).checkpoint()
+        estimates = _refine(texts, estimates)
     measured = texts.join(broadcast_if_small(estimates), "peers").select("peers", _square_distance().alias("d2"))
-    return estimates.join(measured.groupBy("peers").agg(F.percentile_approx("d2", SUBSET).alias("reach")), "peers").checkpoint()
+    return estimates.drop("start").join(measured.groupBy("peers").agg(F.percentile_approx("d2", SUBSET).alias("reach")), "peers").checkpoint()
 
 
 def _with_peers(counted: DataFrame, min_rows: int) -> DataFrame:
-    """Add the group of each text; small groups of a language are one group."""
-    own, pooled = F.array("lang", "source"), F.array("lang", F.lit(None).cast("string"))
-    large = counted.where("not base_failed").groupBy(own.alias("own")).count().where(F.col("count") >= min_rows)
-    large = large.select("own", F.lit(True).alias("is_large")).checkpoint()
-    grouped = counted.withColumn("own", own).join(broadcast_if_small(large), "own", "left")
-    return grouped.withColumn("peers", F.when(F.col("is_large"), F.col("own")).otherwise(pooled)).drop("own", "is_large")
+    """Add the group of each text: its language and source, the small sources of its language, or everyone."""
+    source = F.array("lang", "source", F.lit("source"))
+    language = F.array("lang", F.lit(None).cast("string"), F.lit("language"))
+    grouped = counted.withColumn("peers", source)
+    for wider in (language, F.array(*(F.lit(part).cast("string") for part in EVERYONE))):
+        large = grouped.where("not base_failed").groupBy("peers").count().where(F.col("count") >= min_rows)
+        large = large.select("peers", F.lit(True).alias("is_large")).checkpoint()
+        joined = grouped.join(broadcast_if_small(large), "peers", "left")
+        grouped = joined.withColumn("peers", F.when(F.col("is_large"), F.col("peers")).otherwise(wider)).drop("is_large")
+    return grouped
+
+
+def _texts_to_fit(judged: DataFrame, min_rows: int) -> DataFrame:
+    """(peers, x) of all groups that are estimated. The estimate for everyone is over all texts."""
+    fit = judged.where("not base_failed").select("peers", "x")
+    is_everyone = F.col("peers")[2] == EVERYONE[2]
+    if judged.where(is_everyone).isEmpty():
+        return fit
+    everyone = F.array(*(F.lit(part).cast("string") for part in EVERYONE)).alias("peers")
+    known = fit.where(~is_everyone)
+    return known.union(fit.select(everyone, "x")) if fit.count() >= min_rows else known
 
 
 def judge_texts(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_rows: int = 50) -> DataFrame:
@@ -122,9 +167,7 @@ def judge_texts(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_rows: i
     counted = docs.select("doc_id", "lang", "source", text_counts(F.col("text")).alias("counts")).select("doc_id", "lang", "source", "counts.*")
     counted = counted.withColumn("base_failed", failed).withColumn("x", F.array(*statistics())).checkpoint()
     judged = _with_peers(counted, min_rows)
-    fit = judged.where("not base_failed").select("peers", "x")
-    enough = fit.groupBy("peers").count().where(F.col("count") >= min_rows).select("peers").checkpoint()
-    estimates = estimate_groups(fit.join(broadcast_if_small(enough), "peers"))
+    estimates = estimate_groups(_texts_to_fit(judged, min_rows))
     distance = F.sqrt(_square_distance() / F.greatest(F.col("reach") / CHI2_AT_SUBSET, F.lit(1.0)))
     return (
         judged.join(broadcast_if_small(estimates), "peers", "left")
