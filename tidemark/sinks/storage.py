@@ -28,6 +28,12 @@ def path_of_uri(spark: SparkSession, uri: str) -> str:
     return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders right under ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created in the same run."""
     fs, p = _fs_path(spark, path)

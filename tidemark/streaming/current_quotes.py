@@ -1,8 +1,8 @@
 """Each asset's newest quote, while bronze quotes land in any order.
 
-A batch leaves its own newest quote per asset in a folder named by the batch, which a replay
-overwrites. The current quotes are the newest among those, so neither the order of arrival nor
-the way the input is cut into batches matters.
+A batch compares its quotes with the newest ones so far, one per asset, and leaves the newest of both in
+a folder named by the batch, which a replay overwrites. So neither the order of arrival nor the way
+the input is cut into batches matters, and the last folder holds all current quotes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tidemark.functions.partition_keys import hour_number
 from tidemark.functions.timestamps import parse_utc_timestamp, utc_timestamp_sql
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.quality import quarantine_null_keys
-from tidemark.streaming.batches import epoch_folder, landed_stream, read_epochs, run_to_completion
+from tidemark.streaming.batches import epoch_folder, landed_stream, last_epoch, run_to_completion
 
 CURRENT_COLUMNS = ("symbol", "name", "current_price", "market_cap", "total_volume", "_seq", "run_id")
 NEWEST = T.StructType(
@@ -45,8 +45,12 @@ def newest_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, epoch: int, paths: CurrentQuotePaths) -> None:
+    """``epoch`` is the number of the batch; batches come one after the other, from 0 on."""
     keyed = batch.select("id", parse_utc_timestamp("last_updated").alias("last_updated"), *CURRENT_COLUMNS, "date", hour_number("hour").alias("hour"))
-    newest = newest_quotes(keyed.where("id is not null and last_updated is not null"))
+    known = keyed.where("id is not null and last_updated is not null").select(*NEWEST.names)
+    if epoch > 0:
+        known = known.union(batch.sparkSession.read.schema(NEWEST).parquet(epoch_folder(paths.newest, epoch - 1)))
+    newest = newest_quotes(known)
     newest.write.mode("overwrite").parquet(epoch_folder(paths.newest, epoch))
     quarantine_null_keys(batch).write.mode("overwrite").parquet(epoch_folder(paths.quarantine, epoch))
 
@@ -55,7 +59,10 @@ def current_quotes_stream(spark: SparkSession, landing_dir: str, paths: CurrentQ
     """Run the stream over everything landed so far and return each asset's newest quote."""
     stream = landed_stream(spark, landing_dir, contracts.BRONZE_QUOTES, files_per_batch)
     run_to_completion(stream, lambda df, epoch: process_batch(df, epoch, paths), paths.checkpoint, "current_quotes")
-    return newest_quotes(read_epochs(spark, paths.newest, NEWEST)).drop("date", "hour")
+    last = last_epoch(spark, paths.newest)
+    if last is None:
+        return spark.createDataFrame([], NEWEST).drop("date", "hour")
+    return spark.read.schema(NEWEST).parquet(epoch_folder(paths.newest, last)).drop("date", "hour")
 
 
 # Each asset's newest quote.
