@@ -55,50 +55,57 @@ def gram_hashes(chars: np.ndarray) -> np.ndarray:
     return grams * BASE
 
 
-def cut_passages(text: str) -> list[str]:
-    """The whole of a short item, or passages that begin every few characters and reach its end."""
-    if len(text) <= PASSAGE_CHARS:
-        return [text] if len(text) >= Q else []
-    starts = [*range(0, len(text) - PASSAGE_CHARS, PASSAGE_STEP), len(text) - PASSAGE_CHARS]
-    return [text[s : s + PASSAGE_CHARS] for s in starts]
+def passage_starts(length: int) -> list[int]:
+    """Where the passages of an item begin: every few characters, the last one reaching its end."""
+    if length <= PASSAGE_CHARS:
+        return [0] if length >= Q else []
+    return [*range(0, length - PASSAGE_CHARS, PASSAGE_STEP), length - PASSAGE_CHARS]
+
+
+def _expand(first: np.ndarray, last: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from ``first`` to before ``last``, each with its ``value``."""
+    count = last - first
+    return np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count), np.repeat(value, count)
 
 
 @dataclass
 class PassageIndex:
-    """The q-grams of benchmark passages, sorted by hash."""
+    """The q-grams of benchmark items, sorted by hash, each once. A passage is a stretch of ``chars``, the
+    items in a row; passages are in the order of their ``starts``, and of their ends too."""
 
     items: list
-    item_of: np.ndarray
+    chars: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     edits: np.ndarray
-    chars: np.ndarray
+    item_of: np.ndarray
     hashes: np.ndarray
-    passages: np.ndarray
-    offsets: np.ndarray
+    places: np.ndarray
     seen: np.ndarray
 
     @classmethod
     def build(cls, items: list[tuple[object, str]]) -> PassageIndex:
-        cut = [(n, p) for n, (_, text) in enumerate(items) for p in cut_passages(text)]
-        chars = np.zeros((len(cut), PASSAGE_CHARS), np.uint32)
-        for row, (_, passage) in zip(chars, cut):
-            row[: len(passage)] = characters(passage)
-        lengths = np.array([len(p) for _, p in cut], np.int64)
-        hashes = np.concatenate([np.empty(0, np.uint64), *(gram_hashes(characters(p)) for _, p in cut)])
+        sizes = np.array([len(text) for _, text in items], np.int64)
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        cut = [(n, begin + start) for n, (begin, size) in enumerate(zip(begins.tolist(), sizes.tolist())) for start in passage_starts(size)]
+        item_of, starts = (np.array(part, np.int64) for part in (zip(*cut) if cut else ((), ())))
+        lengths = np.minimum(sizes[item_of], PASSAGE_CHARS)
+        chars = characters("".join(text + GAP for _, text in items) + GAP * PASSAGE_CHARS)
+        # Q-grams that reach over the end of an item are none.
+        ends = np.cumsum(chars == 0)
+        places = np.flatnonzero((ends[Q - 1 :] == ends[: len(ends) - Q + 1]) & (chars[: len(ends) - Q + 1] != 0))
+        hashes = gram_hashes(chars)[places]
         order = np.argsort(hashes, kind="stable")
-        n_grams = np.maximum(lengths - Q + 1, 0)
-        passages = np.repeat(np.arange(len(cut)), n_grams)
-        offsets = np.arange(len(hashes)) - np.repeat(np.cumsum(n_grams) - n_grams, n_grams)
         seen = np.zeros(1 << max(16, (8 * len(hashes)).bit_length()), bool)
         index = cls(
             items=[item for item, _ in items],
-            item_of=np.array([n for n, _ in cut], np.int64),
+            chars=chars,
+            starts=starts,
             lengths=lengths,
             edits=np.minimum(lengths * EDITS_PER_CHAR, (lengths - Q) / Q).astype(np.int64),
-            chars=chars,
+            item_of=item_of,
             hashes=hashes[order],
-            passages=passages[order],
-            offsets=offsets[order],
+            places=places[order],
             seen=seen,
         )
         seen[index.slots(index.hashes)] = True
@@ -111,10 +118,12 @@ class PassageIndex:
         """Passage and diagonal of every q-gram that the text shares with a passage."""
         grams = gram_hashes(chars)
         at = np.flatnonzero(self.seen[self.slots(grams)])
-        first = np.searchsorted(self.hashes, grams[at], "left")
-        count = np.searchsorted(self.hashes, grams[at], "right") - first
-        entry = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
-        return self.passages[entry], np.repeat(at, count) - self.offsets[entry]
+        entry, at = _expand(np.searchsorted(self.hashes, grams[at], "left"), np.searchsorted(self.hashes, grams[at], "right"), at)
+        place = self.places[entry]
+        # A q-gram belongs to all passages that begin before it and end behind it.
+        first = np.searchsorted(self.starts + self.lengths, place + Q, "left")
+        passage, diagonal = _expand(first, np.searchsorted(self.starts, place, "right"), at - place)
+        return passage, diagonal + self.starts[passage]
 
     def regions(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passage and first diagonal of every band that shares enough q-grams."""
@@ -139,7 +148,7 @@ class PassageIndex:
         cost = np.zeros((len(passage), width), np.int16)
         best, end = np.full(len(passage), PASSAGE_CHARS), np.zeros(len(passage), np.int64)
         for i in range(int(self.lengths[passage].max(initial=0))):
-            step = cost + (near[:, i : i + width] != self.chars[passage, i][:, None])
+            step = cost + (near[:, i : i + width] != self.chars[self.starts[passage] + i][:, None])
             step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
             cost = np.minimum.accumulate(step - across, axis=1) + across
             done = np.flatnonzero(self.lengths[passage] == i + 1)
@@ -196,7 +205,7 @@ def benchmark_indexes(benchmark: DataFrame) -> Iterator[PassageIndex]:
     items, size = [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         items.append((row["item_id"], normalise(row["text"])))
-        size += sum(map(len, cut_passages(items[-1][1])))
+        size += len(items[-1][1])
         if size >= INDEX_CHARS:
             yield PassageIndex.build(items)
             items, size = [], 0
