@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from collections import defaultdict
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -72,6 +74,17 @@ def test_outliers_equal_a_plain_search(spark):
     assert found == expected and expected
 
 
+def test_much_quoted_days_take_little_time_per_quote(spark):
+    """20,000 quotes in two days, with one price of 500 among prices of 99 to 101."""
+    at = F.timestamp_seconds(F.lit(1_772_323_200) + F.col("id") * 8)
+    price = F.when(F.col("id") == 15_000, 500.0).otherwise(99.0 + F.col("id") % 3)
+    busy = spark.range(20_000).select(F.lit("a").alias("id"), at.alias("last_updated"), price.alias("current_price"))
+    began = time.monotonic()
+    found = [tuple(r)[2:] for r in price_outliers(busy).collect()]
+    assert time.monotonic() - began < 60
+    assert (500.0, 10_800, 100.0, 1.0, 400.0) in found and len(found) == 1
+
+
 def test_monthly_quantiles_are_within_two_percent_of_the_ranks(spark):
     rng = random.Random(63)
     rows = [(coin, START + dt.timedelta(seconds=7 * n), round(rng.lognormvariate(0, 2), 2) + 0.5) for coin in "ab" for n in range(60_000)]

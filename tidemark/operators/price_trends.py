@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections import deque
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,10 +79,43 @@ def smoothed_prices(quotes: DataFrame, half_life_hours: float = HALF_LIFE_HOURS)
     return within.join(entries, ["coin", "start"]).select("coin", "last_updated", "price", bounded.alias("smoothed_price"))
 
 
-def _median(ordered: Column) -> Column:
-    """The middle of a sorted array, or the mean of its two middle values."""
-    n = F.size(ordered)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+def _median_and_deviation(ordered: list[float]) -> tuple[float, float]:
+    """The median of sorted prices, and the median of their distances from it."""
+    n = len(ordered)
+    median = (ordered[(n - 1) // 2] + ordered[n // 2]) / 2
+
+    def distance(k: int) -> float:
+        """The k-th smallest distance: the k + 1 nearest prices lie side by side, so only their start is searched."""
+        start = bisect_left(range(n - k - 1), True, key=lambda i: median - ordered[i] <= ordered[i + k + 1] - median)
+        return max(median - ordered[start], ordered[start + k] - median)
+
+    return median, (distance((n - 1) // 2) + distance(n // 2)) / 2
+
+
+def _against_day_before(batches: Iterator[pd.DataFrame], least_quotes: int) -> Iterator[pd.DataFrame]:
+    """Each quote with the median price and deviation of the 24 hours before it.
+
+    Quotes arrive by asset and day, in order of time. The prices of the last 24 hours are kept
+    sorted while time moves on: each price enters once and leaves once.
+    """
+    group, recent, waiting, ordered = None, deque(), [], []
+    for batch in batches:
+        found = []
+        for row in zip(batch["id"], batch["day"], batch["t"].tolist(), batch["current_price"].tolist()):
+            asset, day, t, price = row
+            if group != (asset, day):
+                group, recent, waiting, ordered = (asset, day), deque(), [], []
+            if waiting and waiting[0][0] < t:
+                for earlier in waiting:
+                    insort(ordered, earlier[1])
+                recent.extend(waiting)
+                waiting = []
+            while recent and recent[0][0] < t - DAY:
+                del ordered[bisect_left(ordered, recent.popleft()[1])]
+            if t // DAY == day and len(ordered) >= least_quotes:
+                found.append((asset, t, price, len(ordered), *_median_and_deviation(ordered)))
+            waiting.append((t, price))
+        yield pd.DataFrame(found, columns=["id", "t", "current_price", "window_quotes", "median_price", "median_deviation"])
 
 
 def price_outliers(quotes: DataFrame, most_deviations: float = 5, least_quotes: int = 5) -> DataFrame:
@@ -92,19 +129,14 @@ def price_outliers(quotes: DataFrame, most_deviations: float = 5, least_quotes:
     known = quotes.where("id is not null and last_updated is not null").where(_is_finite(price) & (price != contracts.QUOTE_FILLS["current_price"]))
     t = F.unix_micros("last_updated")
     day = F.floor(t / DAY)
-    dealt = known.select("id", "last_updated", "current_price", t.alias("t"), F.explode(F.array(day, day + 1)).alias("day"))
-    before = Window.partitionBy("id", "day").orderBy("t").rangeBetween(-DAY, -1)
-    return (
-        dealt.withColumn("window", F.sort_array(F.collect_list("current_price").over(before)))
-        .where((F.floor(F.col("t") / DAY) == F.col("day")) & (F.size("window") >= least_quotes))
-        .withColumn("median_price", _median(F.col("window")))
-        .withColumn("apart", F.sort_array(F.transform("window", lambda p: F.abs(p - F.col("median_price")))))
-        .withColumn("median_deviation", _median(F.col("apart")))
-        .where(F.abs(price - F.col("median_price")) > most_deviations * F.col("median_deviation"))
-        .select(
-            "id", "last_updated", "current_price", F.size("window").cast("long").alias("window_quotes"), "median_price", "median_deviation",
-            F.when(F.col("median_deviation") != 0, (price - F.col("median_price")) / F.col("median_deviation")).alias("deviations"),
-        )
+    dealt = known.select("id", "current_price", t.alias("t"), F.explode(F.array(day, day + 1)).alias("day"))
+    compared = dealt.repartition("id", "day").sortWithinPartitions("id", "day", "t").mapInPandas(
+        lambda batches: _against_day_before(batches, max(least_quotes, 1)),
+        "id string, t long, current_price double, window_quotes long, median_price double, median_deviation double",
+    )
+    return compared.where(F.abs(price - F.col("median_price")) > most_deviations * F.col("median_deviation")).select(
+        "id", F.timestamp_micros("t").alias("last_updated"), "current_price", "window_quotes", "median_price", "median_deviation",
+        F.when(F.col("median_deviation") != 0, (price - F.col("median_price")) / F.col("median_deviation")).alias("deviations"),
     )
 
 
