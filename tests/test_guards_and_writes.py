@@ -19,6 +19,8 @@ from tidemark.operators.quality import (
     require_columns,
 )
 from tidemark.plans.silver_markets import publish_silver_markets
+from tidemark.sinks import writes
+from tidemark.sinks.merge import merge_upsert
 from tidemark.sinks.writes import compact_partitions, publish_version, write_table
 from tidemark.sources.tables import table_scan
 from tests.rows import frame
@@ -109,6 +111,18 @@ def test_partitioned_write_keeps_padding_and_refuses_null_values(spark, work_dir
         write_table(_df(spark, [("c", None, 3)]), f"{work_dir}/u", "overwrite", ["hour"])
 
 
+def _writing_tasks(path):
+    return {os.path.basename(f).split("-")[1] for f in glob.glob(f"{path}/*/*.parquet")}
+
+
+def test_table_created_with_many_small_folders_is_written_by_several_tasks(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(writes, "FOLDERS_PER_TASK", 4)
+    path, rows = f"{work_dir}/t", [(f"k{i % 16}", "01", i) for i in range(32)]
+    merge_upsert(spark, _df(spark, rows), path, SCHEMA, ["v"], ["k"])
+    assert len(_writing_tasks(path)) >= 3
+    assert sorted(map(tuple, table_scan(spark, path, SCHEMA).collect())) == sorted(rows)
+
+
 @pytest.mark.parametrize("file_bytes", [256 << 20, 1500, 1])
 def test_compaction_keeps_rows_and_never_adds_files(spark, work_dir, file_bytes):
     path, compacted = f"{work_dir}/t", f"{work_dir}/compacted"
