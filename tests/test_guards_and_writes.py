@@ -123,6 +123,14 @@ def test_table_created_with_many_small_folders_is_written_by_several_tasks(spark
     assert sorted(map(tuple, table_scan(spark, path, SCHEMA).collect())) == sorted(rows)
 
 
+def test_large_folder_among_small_ones_is_shared_by_tasks(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(writes, "FOLDERS_PER_TASK", 4)
+    path, rows = f"{work_dir}/t", [(f"k{i % 16}", "01", i) for i in range(16)] + [("k5", "01", i) for i in range(400)]
+    write_table(_df(spark, rows), path, "overwrite", ["k"])
+    assert len(glob.glob(f"{path}/k=k5/*.parquet")) >= 3
+    assert sorted(map(tuple, table_scan(spark, path, SCHEMA).collect())) == sorted(rows)
+
+
 @pytest.mark.parametrize("file_bytes", [256 << 20, 1500, 1])
 def test_compaction_keeps_rows_and_never_adds_files(spark, work_dir, file_bytes):
     path, compacted = f"{work_dir}/t", f"{work_dir}/compacted"
