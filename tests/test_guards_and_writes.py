@@ -131,6 +131,15 @@ def test_large_folder_among_small_ones_is_shared_by_tasks(spark, work_dir, monke
     assert sorted(map(tuple, table_scan(spark, path, SCHEMA).collect())) == sorted(rows)
 
 
+def test_compaction_of_many_small_folders_is_shared_by_tasks(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(writes, "FOLDERS_PER_TASK", 4)
+    path, rows = f"{work_dir}/t", [(f"k{i % 16}", "01", i) for i in range(32)]
+    _df(spark, rows).repartition(2).write.partitionBy("k").parquet(path)
+    compact_partitions(spark, path, SCHEMA, ["k"], f"{work_dir}/compacted")
+    assert len(_writing_tasks(f"{work_dir}/compacted")) >= 3
+    assert sorted(map(tuple, table_scan(spark, f"{work_dir}/compacted", SCHEMA).collect())) == sorted(rows)
+
+
 @pytest.mark.parametrize("file_bytes", [256 << 20, 1500, 1])
 def test_compaction_keeps_rows_and_never_adds_files(spark, work_dir, file_bytes):
     path, compacted = f"{work_dir}/t", f"{work_dir}/compacted"
