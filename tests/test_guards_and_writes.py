@@ -20,6 +20,7 @@ from tidemark.operators.quality import (
 )
 from tidemark.plans.silver_markets import publish_silver_markets
 from tidemark.sinks import writes
+from tidemark.sinks.folders import scan_files
 from tidemark.sinks.merge import merge_upsert
 from tidemark.sinks.writes import compact_partitions, publish_version, write_table
 from tidemark.sources.tables import table_scan
@@ -123,6 +124,22 @@ def test_table_created_with_many_small_folders_is_written_by_several_tasks(spark
     assert sorted(map(tuple, table_scan(spark, path, SCHEMA).collect())) == sorted(rows)
 
 
+def test_many_small_folders_are_written_without_a_process_for_each(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(writes, "FOLDERS_PER_TASK", 4)
+    path, odd = f"{work_dir}/t", ["a/b", "50%", "x=y", "+ 1", "05", "5", "*[:]?", "%41", '"q"', "#", "a\nb", "{c}^'\\"]
+    rows = [(k, f"{i % 2:02d}", i) for i, k in enumerate(odd * 2)]
+    result = write_table(_df(spark, rows), path, "error", ["k", "hour"])
+    assert result.written and result.rows == len(rows) and result.folder_tasks >= 3
+    # Hadoop's local writer leaves a checksum file, and starts processes, for each data file.
+    assert not glob.glob(f"{path}/*/*/.*.crc") and os.listdir(work_dir) == ["t"]
+    for table in (table_scan(spark, path, SCHEMA), scan_files(spark, path, SCHEMA, result.folder_tasks)):
+        assert sorted(map(tuple, table.collect())) == sorted(rows)
+    with pytest.raises(Exception, match="ALREADY_EXISTS|already exists"):
+        write_table(_df(spark, rows), path, "error", ["k", "hour"])
+    write_table(_df(spark, rows[:1]), path, "append", ["k", "hour"])
+    assert table_scan(spark, path, SCHEMA).count() == len(rows) + 1
+
+
 def test_large_folder_among_small_ones_is_shared_by_tasks(spark, work_dir, monkeypatch):
     monkeypatch.setattr(writes, "FOLDERS_PER_TASK", 4)
     path, rows = f"{work_dir}/t", [(f"k{i % 16}", "01", i) for i in range(16)] + [("k5", "01", i) for i in range(400)]
