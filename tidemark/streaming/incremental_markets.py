@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark import contracts
 from tidemark.functions.partition_keys import hour_number
-from tidemark.operators.prices import HOUR_N, hourly_mean_prices
+from tidemark.operators.casting import cast_by_contract
+from tidemark.operators.filling import fill_nulls
+from tidemark.operators.prices import HOUR_N, attach_mean_price_by_hour, hourly_mean_prices, with_hour_number
 from tidemark.operators.quality import quarantine_null_keys
 from tidemark.plans.silver_markets import finish_silver_rows, collapse_across_slices, slice_survivors
 from tidemark.session import landed
@@ -37,6 +39,8 @@ from tidemark.streaming.batches import (
 
 # Default silver layout for the stream: one folder per ingestion date.
 SILVER_LAYOUT = ("date",)
+# The columns that decide which bronze quotes go to silver, and their means.
+DECIDING_COLUMNS = ("_seq", "id", "last_updated", "coin", "current_price", "date", "hour")
 
 
 @dataclass
@@ -79,17 +83,22 @@ def process_quotes_batch(
     upsert_bronze_store(spark, batch, paths.bronze_store, bronze_layout)
     if profile.keyless:
         write_table(quarantine_null_keys(batch), epoch_folder(paths.quarantine, epoch), "overwrite", skip_empty=False)
-    survivors = slice_survivors(bronze_rows_of(spark, paths.bronze_store, profile.slices))
-    means = hourly_mean_prices(survivors)
+    bronze = bronze_rows_of(spark, paths.bronze_store, profile.slices)
+    # A few columns decide which rows go to silver. The few rows that do not are then left out of
+    # the whole rows, which are shuffled only once.
+    survivors = landed(slice_survivors(bronze.select(*DECIDING_COLUMNS)).drop("hour"), "survivors")
     keyed = survivors.where(F.col("id").isNotNull() & F.col("last_updated").isNotNull())
-    # The candidates are compared with silver and then merged, so they are computed once.
-    candidates = landed(collapse_across_slices(keyed), "candidates")
+    candidates = landed(collapse_across_slices(keyed.drop("coin", "current_price")), "candidates")
     if path_exists(spark, paths.silver):
-        candidates = candidates.join(newer_in_silver(spark, paths.silver, candidates), on=["id", "last_updated"], how="left_anti")
-    rows = finish_silver_rows(candidates, means)
+        newer = landed(newer_in_silver(spark, paths.silver, candidates), "newer")
+        candidates = candidates.join(newer, on=["id", "last_updated"], how="left_anti")
+    left_out = landed(bronze.select("_seq").join(candidates.select("_seq"), "_seq", "left_anti"), "left-out")
+    rows = cast_by_contract(fill_nulls(with_hour_number(bronze.join(left_out, "_seq", "left_anti"))))
     merge_upsert(
-        spark, rows, paths.silver, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, layout,
+        spark, finish_silver_rows(rows, hourly_mean_prices(survivors), attach_mean_price_by_hour),
+        paths.silver, contracts.SILVER_QUOTES, contracts.QUOTE_KEY, layout,
         check_partitions=False, keep_copies=False,  # a batch that stopped is run again
+        grouped=True,
     )
 
 
