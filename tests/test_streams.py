@@ -15,6 +15,7 @@ from tidemark.plans.silver_markets import build_silver_markets, enrich_hourly_qu
 from tidemark.sources.responses import json_records_scan
 from tidemark.sources.tables import table_scan
 from tidemark.streaming import incremental_markets
+from tidemark.streaming.batches import upsert_bronze_store
 from tidemark.streaming.bronze_markets import BronzeStreamPaths, bronze_markets_stream, newest_of_runs
 from tidemark.streaming.current_quotes import CurrentQuotePaths, current_quotes_stream
 from tidemark.streaming.hourly_averages import AverageStreamPaths, hourly_avg_price_stream
@@ -96,6 +97,47 @@ def test_replaying_a_batch_changes_nothing(spark, work_dir):
     assert table_scan(spark, paths.bronze_store, contracts.BRONZE_QUOTES).count() == len({r["_seq"] for r in rows})
 
 
+def _counted(spark, rows, schema):
+    """A table of ``rows``, and the number of rows read from it so far."""
+    read = spark.sparkContext.accumulator(0)
+
+    def passed(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(frame(spark, schema, rows).collect(), 2).map(passed), schema), read
+
+
+def test_storing_a_batch_reads_it_few_times(spark, work_dir):
+    rows = _bronze_rows()
+    upsert_bronze_store(spark, frame(spark, contracts.BRONZE_QUOTES, rows[: len(rows) // 2]), f"{work_dir}/bronze")
+    batch, read = _counted(spark, rows, contracts.BRONZE_QUOTES)
+    upsert_bronze_store(spark, batch, f"{work_dir}/bronze")
+    # Once for the partitions and key range, once for the keys, and once each for rows without and with copies.
+    assert read.value <= 4 * len(rows)
+    assert table_scan(spark, f"{work_dir}/bronze", contracts.BRONZE_QUOTES).count() == len({r["_seq"] for r in rows})
+
+
+def test_copies_are_stored_once_and_null_keys_never_match(spark, work_dir):
+    row = lambda seq, date="2026-03-01": {"_seq": seq, "id": "a", "date": date, "hour": "01"}
+    schema = contracts.BRONZE_QUOTES
+    stored = lambda: sorted((r["_seq"] or 0, r["date"]) for r in table_scan(spark, f"{work_dir}/bronze", schema).collect())
+    upsert_bronze_store(spark, frame(spark, schema, [row(1), row(1), row(None), row(None), row(2, "")]), f"{work_dir}/bronze")
+    assert [seq for seq, _ in stored()] == [0, 1, 2]
+    upsert_bronze_store(spark, frame(spark, schema, [row(1), row(2, None), row(3), row(3), row(None)]), f"{work_dir}/bronze")
+    assert [seq for seq, _ in stored()] == [0, 0, 1, 2, 3]
+
+
+def test_quotes_without_keys_alone_leave_silver_empty(spark, work_dir):
+    rows = [r for r in _bronze_rows() if r["id"] is None]
+    paths = SilverStreamPaths(f"{work_dir}/bronze", f"{work_dir}/silver", f"{work_dir}/quarantine", f"{work_dir}/ck")
+    for epoch in range(2):
+        process_quotes_batch(spark, frame(spark, contracts.BRONZE_QUOTES, rows), epoch, paths)
+        assert table_scan(spark, paths.silver, contracts.SILVER_QUOTES).count() == 0
+    process_quotes_batch(spark, frame(spark, contracts.BRONZE_QUOTES, _bronze_rows()), 2, paths)
+    assert table_scan(spark, paths.silver, contracts.SILVER_QUOTES).count() > 0
+
+
 def test_a_batch_keeps_no_whole_quotes_in_work_tables(spark, work_dir, monkeypatch):
     # Whole rows are wide, so only the columns that decide about them are computed beforehand.
     columns, land = [], incremental_markets.landed

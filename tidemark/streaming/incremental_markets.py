@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import contracts
@@ -51,13 +51,12 @@ class SilverStreamPaths:
     checkpoint: str
 
 
-def newer_in_silver(spark: SparkSession, silver: str, candidates: DataFrame) -> DataFrame:
+def newer_in_silver(spark: SparkSession, silver: str, candidates: DataFrame, ends: dict) -> DataFrame:
     """Keys of candidates that silver already holds from a later ingestion hour.
 
     A null date or hour counts as the earliest. Only stored rows in the candidates' range of
-    update times are read.
+    keys, ``ends``, are read.
     """
-    ends = candidates.agg(*key_range(candidates.schema, contracts.QUOTE_KEY)).first()
     near = within_key_range(table_scan(spark, silver, contracts.SILVER_QUOTES), ends, contracts.QUOTE_KEY)
     place = lambda hour: F.struct(F.coalesce("date", F.lit("")), F.coalesce(hour, F.lit(-(2**31))))
     stored = near.select("id", "last_updated", place(hour_number("hour")).alias("_stored"))
@@ -88,9 +87,11 @@ def process_quotes_batch(
     # the whole rows, which are shuffled only once.
     survivors = landed(slice_survivors(bronze.select(*DECIDING_COLUMNS)).drop("hour"), "survivors")
     keyed = survivors.where(F.col("id").isNotNull() & F.col("last_updated").isNotNull())
-    candidates = landed(collapse_across_slices(keyed.drop("coin", "current_price")), "candidates")
-    if path_exists(spark, paths.silver):
-        newer = landed(newer_in_silver(spark, paths.silver, candidates), "newer")
+    ends = Observation()
+    collapsed = collapse_across_slices(keyed.drop("coin", "current_price"))
+    candidates = landed(collapsed.observe(ends, *key_range(collapsed.schema, contracts.QUOTE_KEY)), "candidates")
+    if ends.get and path_exists(spark, paths.silver):
+        newer = landed(newer_in_silver(spark, paths.silver, candidates, ends.get), "newer")
         candidates = candidates.join(newer, on=["id", "last_updated"], how="left_anti")
     left_out = landed(bronze.select("_seq").join(candidates.select("_seq"), "_seq", "left_anti"), "left-out")
     rows = cast_by_contract(fill_nulls(with_hour_number(bronze.join(left_out, "_seq", "left_anti"))))
