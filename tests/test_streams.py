@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark import contracts
 from tidemark.operators.prices import attach_mean_price, attach_mean_price_by_hour, avg_price_by_coin, hourly_mean_prices
+from tidemark.plans.bronze import run_quotes
 from tidemark.plans.silver_markets import build_silver_markets, enrich_hourly_quotes, slice_survivors
 from tidemark.sources.responses import json_records_scan
 from tidemark.sources.tables import table_scan
@@ -21,7 +22,7 @@ from tidemark.streaming.current_quotes import CurrentQuotePaths, current_quotes_
 from tidemark.streaming.hourly_averages import AverageStreamPaths, hourly_avg_price_stream
 from tidemark.streaming.incremental_markets import SilverStreamPaths, incremental_markets_stream, process_quotes_batch
 from tidemark.streaming.landed_responses import ResponseStreamPaths, landed_responses_stream
-from tests.rows import frame
+from tests.rows import counted_frame, frame
 
 
 def _bronze_rows():
@@ -97,21 +98,10 @@ def test_replaying_a_batch_changes_nothing(spark, work_dir):
     assert table_scan(spark, paths.bronze_store, contracts.BRONZE_QUOTES).count() == len({r["_seq"] for r in rows})
 
 
-def _counted(spark, rows, schema):
-    """A table of ``rows``, and the number of rows read from it so far."""
-    read = spark.sparkContext.accumulator(0)
-
-    def passed(row):
-        read.add(1)
-        return row
-
-    return spark.createDataFrame(spark.sparkContext.parallelize(frame(spark, schema, rows).collect(), 2).map(passed), schema), read
-
-
 def test_storing_a_batch_reads_it_few_times(spark, work_dir):
     rows = _bronze_rows()
     upsert_bronze_store(spark, frame(spark, contracts.BRONZE_QUOTES, rows[: len(rows) // 2]), f"{work_dir}/bronze")
-    batch, read = _counted(spark, rows, contracts.BRONZE_QUOTES)
+    batch, read = counted_frame(spark, contracts.BRONZE_QUOTES, rows)
     upsert_bronze_store(spark, batch, f"{work_dir}/bronze")
     # Once for the partitions and key range, once for the keys, and once each for rows without and with copies.
     assert read.value <= 4 * len(rows)
@@ -244,6 +234,25 @@ def test_bronze_stream_keeps_the_latest_run_per_key(spark, work_dir):
     assert again.count() == 3
 
 
+def test_quotes_of_runs_are_parsed_from_bodies_read_twice(spark):
+    responses = _responses(RUNS)
+    run_log = frame(spark, contracts.RUN_LOG, [{"run_id": r, "job_name": "markets_incremental", "run_ts": t} for r, t in RUN_LOG])
+    counted, read = counted_frame(spark, contracts.API_RESPONSES, responses)
+    assert len(run_quotes(counted, run_log).collect()) == 7
+    # Once for the lengths of the answers, once for their quotes.
+    assert read.value <= 2 * len(responses)
+
+
+def test_answers_landed_twice_give_their_quotes_once(spark, work_dir):
+    run_log = frame(spark, contracts.RUN_LOG, [{"run_id": r, "job_name": "markets_incremental", "run_ts": t} for r, t in RUN_LOG])
+    paths, once = _bronze_paths(work_dir), _responses(RUNS)
+    for rows in (once + once[:2], once):
+        _land(spark, rows, f"{work_dir}/landing", contracts.API_RESPONSES)
+        got = bronze_markets_stream(spark, f"{work_dir}/landing", run_log, paths, files_per_batch=1)
+        assert sorted((r["id"], r["last_updated"], r["run_id"]) for r in got.collect()) == [("a", "t1", 2), ("b", "t1", 3), ("b", "t2", 3)]
+        assert newest_of_runs(spark, paths.quarantine, paths).count() == 2
+
+
 def test_landed_responses_stream_reads_each_file_once(spark, work_dir):
     landing = f"{work_dir}/landing"
     responses = _responses(RUNS)

bronze_markets_stream: parse each stored answer once per batch

Symptom: Every batch parsed the answers of its runs twice, and shuffled whole answers several times to find copies and latest attempts.
Evidence: On 936 responses a run took 149 stages and 53 s of executor CPU, shuffled 15.2 MB and read 26,262 rows; quotes with and without a key were each computed from the stored answers.
Fix: run_quotes finds the latest attempts and the places of the quotes from a small table of answer lengths, so bodies are read twice in all. The batch writes its quotes to a work table once and takes both results from there; copies are dropped among the quotes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1423 -> 956 s, shuffle 3.78 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.39 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 3202 -> 2214 s, shuffle 32.89 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 17.38 -> 14.87 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 419 -> 285 MB; with hot keys, at 1 GB of input CPU 1296 -> 1009 s, shuffle 3.71 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.38 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 138 -> 143 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tidemark import contracts
 from tidemark.operators.dedup import keep_first
 from tidemark.plans.bronze import BRONZE_COLUMNS, has_no_key, run_quotes
+from tidemark.session import landed
 from tidemark.sinks.merge import rows_of_partitions
 from tidemark.sinks.storage import path_exists
 from tidemark.streaming.batches import epoch_folder, landed_stream, run_to_completion
@@ -41,13 +42,15 @@ def process_bronze_batch(spark: SparkSession, batch: DataFrame, epoch: int, run_
     arrived = epoch_folder(paths.responses, epoch)
     batch.where(F.col("endpoint") == contracts.MARKETS_ENDPOINT).write.mode("overwrite").partitionBy("run_id").parquet(arrived)
     stored = spark.read.schema(contracts.API_RESPONSES).parquet(paths.responses).select(*contracts.column_names(contracts.API_RESPONSES))
-    touched = spark.read.schema(contracts.API_RESPONSES).parquet(arrived).select("run_id").distinct()
-    touched.write.mode("overwrite").parquet(epoch_folder(f"{paths.bronze}/touched", epoch))
-    # Copies of one answer may lie in several batches.
-    responses = rows_of_partitions(stored, touched, ["run_id"]).dropDuplicates(["request_id", "attempt"])
-    quotes = run_quotes(responses, run_log)
+    runs = epoch_folder(f"{paths.bronze}/touched", epoch)
+    spark.read.schema(contracts.API_RESPONSES).parquet(arrived).select("run_id").distinct().write.mode("overwrite").parquet(runs)
+    touched = spark.read.schema("run_id long").parquet(runs)
+    # Bodies are parsed once, into a work table.
+    quotes = landed(run_quotes(rows_of_partitions(stored, touched, ["run_id"]), run_log), "quotes")
     first = keep_first(quotes.where(~has_no_key()), ["run_id", "id", "last_updated"], [F.col("_seq")])
-    for rows, folder in ((first, f"{paths.bronze}/quotes"), (quotes.where(has_no_key()), paths.quarantine)):
+    # Copies of one answer may lie in several batches.
+    keyless = quotes.where(has_no_key()).dropDuplicates(["request_id", "pos"])
+    for rows, folder in ((first, f"{paths.bronze}/quotes"), (keyless, paths.quarantine)):
         rows.select(*BRONZE_COLUMNS, "run_ts").write.mode("overwrite").parquet(epoch_folder(folder, epoch))
 
 
