@@ -13,10 +13,11 @@ from tidemark import contracts
 from tidemark.operators.prices import attach_mean_price, attach_mean_price_by_hour, avg_price_by_coin, hourly_mean_prices
 from tidemark.plans.bronze import run_quotes
 from tidemark.plans.silver_markets import build_silver_markets, enrich_hourly_quotes, slice_survivors
+from tidemark.sinks import writes
 from tidemark.sources.responses import json_records_scan
 from tidemark.sources.tables import table_scan
-from tidemark.streaming import incremental_markets
-from tidemark.streaming.batches import upsert_bronze_store
+from tidemark.streaming import hourly_averages, incremental_markets
+from tidemark.streaming.batches import read_epochs, upsert_bronze_store
 from tidemark.streaming.bronze_markets import BronzeStreamPaths, bronze_markets_stream, newest_of_runs
 from tidemark.streaming.current_quotes import CurrentQuotePaths, current_quotes_stream
 from tidemark.streaming.hourly_averages import AverageStreamPaths, hourly_avg_price_stream
@@ -171,6 +172,20 @@ def test_hourly_average_stream_keeps_late_rows(spark, work_dir):
     assert _same(got, expected)
 
 
+@pytest.mark.parametrize("folders", [256, 1])
+def test_means_of_few_hours_are_written_as_they_are_computed(spark, work_dir, monkeypatch, folders):
+    stored, land = [], writes.landed
+    monkeypatch.setattr(writes, "landed", lambda df, label: stored.append(df.columns) or land(df, label))
+    monkeypatch.setattr(hourly_averages, "FOLDERS_PER_TASK", folders)
+    rows, paths = _bronze_rows(), AverageStreamPaths(f"{work_dir}/bronze", f"{work_dir}/averages", f"{work_dir}/ck")
+    # No quote of the first batch has a coin, so it has no means.
+    for batch in ([r for r in rows if r["coin"] is None], rows):
+        hourly_averages.process_average_batch(spark, frame(spark, contracts.BRONZE_QUOTES, batch), paths)
+        expected = avg_price_by_coin(enrich_hourly_quotes(frame(spark, contracts.BRONZE_QUOTES, batch)))
+        assert _same(read_epochs(spark, paths.averages, hourly_averages.HOURLY_AVERAGES), expected)
+    assert len(stored) == (0 if folders == 256 else 2)
+
+
 def _responses(runs):
     out, rid = [], 0
     for run, bodies in runs:

hourly_avg_price_stream: write the means of a few hours as they are computed

Symptom: Each batch wrote its means to a work table, then read them three more times to test for rows, count folders and write them.
Evidence: On 46,800 quotes a run read 488,670 rows in 89 stages; it read 659,307 in 103 before storing a batch took fewer reads.
Fix: The hours that a batch touches are already counted, so means of at most 256 hours are written directly. Those of more hours are still stored first, to deal their folders over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 908 -> 892 s, shuffle 2.35 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 5.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 252 -> 286 MB; at 6 GB of input CPU 2945 -> 2778 s, shuffle 13.69 -> 13.56 GB, spill 0.00 -> 0.00 GB, read 47.60 -> 32.24 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 390 -> 390 MB; with hot keys, at 1 GB of input CPU 833 -> 799 s, shuffle 2.36 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tidemark.functions.partition_keys import two_digits
 from tidemark.operators.prices import HOUR_N, hourly_mean_prices
 from tidemark.plans.silver_markets import slice_survivors
-from tidemark.sinks.writes import write_table
+from tidemark.sinks.writes import FOLDERS_PER_TASK, write_table
 from tidemark import contracts
 from tidemark.streaming.batches import (
     BRONZE_STORE_LAYOUT,
@@ -55,7 +55,10 @@ def process_average_batch(
     means = hourly_mean_prices(slice_survivors(bronze_rows_of(spark, paths.bronze_store, profile.slices)))
     rows = means.select("coin", "date", two_digits(HOUR_N).alias("hour"), "avg_price")
     # All hours of a date that are no numbers form one group, stored in the date's null partition.
-    write_table(rows, paths.averages, "overwrite", ("date", "hour"), dynamic=True, check_partitions=False)
+    # Means of few hours are written as they are computed. Those of many are stored first, so that
+    # their folders can be counted and dealt over several tasks.
+    many = len(profile.slices) > FOLDERS_PER_TASK
+    write_table(rows, paths.averages, "overwrite", ("date", "hour"), skip_empty=many, dynamic=True, check_partitions=False)
 
 
 def hourly_avg_price_stream(
